@@ -79,27 +79,40 @@ def watchlist_occurrences(posts: DataFrame, terms: Column,
                  .select("seq", "words", "ts", bucket_end("ts", batch_seconds).alias("date")))
 
 
-def key_occurrences(posts: DataFrame, terms: Column) -> DataFrame:
-    """The shared input of the four leaderboards, from one decode.
+def label_pairs(analytics: tuple[str, ...], terms: Column | None = None) -> Column:
+    """Per decoded message, its ``(analytic, label)`` occurrences as one array.
 
-    Each message yields an array of ``(analytic, label)`` pairs that is
-    exploded once, so the feed is read and parsed a single time.
+    ``analytics`` names the boards to extract (``hashtags``, ``keywords``,
+    ``authors``, ``watchlist``). Missing parts give empty arrays, so a
+    message without text keeps its hashtag and author.
     """
     def pairs(analytic: str, labels: Column) -> Column:
         return F.transform(labels, lambda x: F.struct(F.lit(analytic).alias("analytic"),
                                                       x.alias("label")))
 
     text = F.col("text")
-    no_text = F.array().cast("array<string>")
-    hashtag = F.when(~F.col("is_delete") & F.col("first_hashtag").isNotNull(),
-                     F.array(F.col("first_hashtag"))).otherwise(no_text)
-    author = F.when(F.col("user_name").isNotNull() & long_enough(F.col("user_name")),
-                    F.array(F.col("user_name"))).otherwise(no_text)
-    keywords = F.coalesce(keyword_tokens(text), no_text)
-    watch = F.coalesce(watchlist_tokens(text, terms), no_text)
-    all_pairs = F.concat(pairs("hashtags", hashtag), pairs("keywords", keywords),
-                         pairs("authors", author), pairs("watchlist", watch))
-    return (posts.select("seq", "ts", F.explode(all_pairs).alias("o"))
+    none = F.array().cast("array<string>")
+    parts = {
+        "hashtags": lambda: F.when(~F.col("is_delete") & F.col("first_hashtag").isNotNull(),
+                                   F.array(F.col("first_hashtag"))).otherwise(none),
+        "keywords": lambda: F.coalesce(keyword_tokens(text), none),
+        "authors": lambda: F.when(F.col("user_name").isNotNull() & long_enough(F.col("user_name")),
+                                  F.array(F.col("user_name"))).otherwise(none),
+        "watchlist": lambda: F.coalesce(watchlist_tokens(text, terms), none),
+    }
+    return F.concat(*[pairs(a, parts[a]()) for a in analytics])
+
+
+ALL_ANALYTICS = ("hashtags", "keywords", "authors", "watchlist")
+
+
+def key_occurrences(posts: DataFrame, terms: Column) -> DataFrame:
+    """The shared input of the four leaderboards, from one decode.
+
+    Each message yields an array of ``(analytic, label)`` pairs that is
+    exploded once, so the feed is read and parsed a single time.
+    """
+    return (posts.select("seq", "ts", F.explode(label_pairs(ALL_ANALYTICS, terms)).alias("o"))
                  .select("seq", F.col("o.analytic").alias("analytic"),
                          F.col("o.label").alias("label"),
                          bucket_end("ts", FAST_LANE.batch_seconds).alias("fast_date"),
