@@ -37,19 +37,6 @@ def is_keyword(token: Column, prefixes: Iterable[str] = STOP_PREFIXES,
     return ~starts_with_any(token, prefixes) & long_enough(token, min_length)
 
 
-def keyword_tokens(text: Column) -> Column:
-    """The keywords of ``text``, in order, repeats kept."""
-    return F.filter(split_spaces(text), lambda t: is_keyword(t))
-
-
-def watchlist_tokens(text: Column, terms: Column) -> Column:
-    """Tokens of the upper-cased ``text`` that equal one of ``terms``.
-
-    ``upper`` applies the full Unicode mapping, so ``ß`` becomes ``SS``.
-    """
-    return F.filter(split_spaces(F.upper(text)), lambda t: F.array_contains(terms, t))
-
-
 def clean_term(term: Column) -> Column:
     """A watchlist term as matched: white space trimmed at both ends, upper case."""
     return F.upper(F.regexp_replace(term, r"^\s+|\s+$", ""))

@@ -10,6 +10,7 @@ top candidates of each partition move.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,7 +68,7 @@ def top_k_per_batch(counts: DataFrame, key: str, total: str, k: int | None = BOA
                   .where(F.col("_rank") <= k).drop("_rank"))
 
 
-def board_occurrences(board: Board, posts: DataFrame, terms: Column | None = None,
+def board_occurrences(board: Board, posts: DataFrame, terms: Sequence[str] | None = None,
                       batch_seconds: int | None = None) -> DataFrame:
     """The occurrences a board counts, as ``(seq, <key>, ts, date)``."""
     b = batch_seconds or board.batch_seconds
@@ -82,12 +83,12 @@ def board_occurrences(board: Board, posts: DataFrame, terms: Column | None = Non
     return K.watchlist_occurrences(posts, terms, b)
 
 
-def uncut_counts(board: Board, posts: DataFrame, terms: Column | None = None) -> DataFrame:
+def uncut_counts(board: Board, posts: DataFrame, terms: Sequence[str] | None = None) -> DataFrame:
     """Exact count of every key in every batch, with no top-k cut."""
     return count_per_batch(board_occurrences(board, posts, terms), board.key, board.total)
 
 
-def leaderboard(board: Board, posts: DataFrame, terms: Column | None = None,
+def leaderboard(board: Board, posts: DataFrame, terms: Sequence[str] | None = None,
                 k: int | None = BOARD_TOP_K) -> DataFrame:
     """The stored leaderboard rows ``(<key>, date, <total>)`` of ``posts``."""
     return top_k_per_batch(uncut_counts(board, posts, terms), board.key, board.total, k)
@@ -106,7 +107,7 @@ def from_labelled(board: Board, rows: DataFrame) -> DataFrame:
                         F.col("total").alias(board.total)))
 
 
-def legacy_watchlist_rows(posts: DataFrame, terms: Column,
+def legacy_watchlist_rows(posts: DataFrame, terms: Sequence[str],
                           batch_seconds: int = SLOW_LANE.batch_seconds) -> DataFrame:
     """Watchlist rows as an older writer stored them: once per post with text.
 
@@ -116,9 +117,9 @@ def legacy_watchlist_rows(posts: DataFrame, terms: Column,
     a join on the batch time with the per-batch message count.
     """
     rows = leaderboard(WATCHLIST, posts, terms)
-    with_text = (K.posts_with_text(posts)
-                 .select(bucket_end("ts", batch_seconds).alias("date"))
-                 .groupBy("date").agg(F.count(F.lit(1)).alias("_n")))
+    with_text = (posts.groupBy(bucket_end("ts", batch_seconds).alias("date"))
+                      .agg(F.count(F.col("text")).alias("_n"))
+                      .where(F.col("_n") > 0))
     return (rows.join(with_text, "date")
                 .select("words", "date", "total_word",
                         F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))

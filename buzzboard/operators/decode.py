@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzboard.functions import json as J
@@ -24,9 +24,10 @@ def decode(feed: DataFrame) -> DataFrame:
     - ``text``, ``user_name``: JSON strings only; ``post_id``: JSON integers only;
     - ``hashtags``: ``entities.hashtags[*].text``; ``first_hashtag`` the first.
     """
-    parsed = feed.withColumn("_doc", J.parse("value"))
+    parsed = (feed.withColumn("_doc", J.parse("value"))
+                  .withColumn("_obj", J.is_object("value", F.col("_doc"))))
     doc = F.col("_doc")
-    obj = J.is_object("value", doc)
+    obj = F.col("_obj")
 
     def field(c):
         return F.when(obj, c)
@@ -44,6 +45,19 @@ def decode(feed: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a decoded frame for which ``condition`` holds.
+
+    A plain filter on decoded fields would be pushed below the decoding
+    projection by the optimizer, which substitutes the field expressions and
+    so repeats the JSON parse inside the filter (and ahead of any shuffle that
+    spreads the work). Emitting each kept row through a generator of zero or
+    one element keeps the condition above the single parse.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
+
+
 def typed_posts(feed: DataFrame) -> DataFrame:
     """The typed posts table: one row per feed row, keyed by ``seq``."""
     return decode(feed).select(*POST_COLUMNS)
@@ -60,5 +74,5 @@ def quarantine(feed: DataFrame) -> DataFrame:
                .when(F.trim(F.col("value"), F.lit(" \t\r\n\f\u000b")) == "", F.lit("blank"))
                .when(~F.col("is_json"), F.lit("not_json"))
                .otherwise(F.lit("not_object")))
-    return (d.where(F.col("is_corrupt"))
-             .select("seq", "shard", "pos", "ts", "value", reason.alias("reason")))
+    return (rows_where(d, F.col("is_corrupt"))
+            .select("seq", "shard", "pos", "ts", "value", reason.alias("reason")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buzzboard.functions.json import ascii_json
 from buzzboard.functions.time import bucket_end
-from buzzboard.operators.decode import decode
+from buzzboard.operators.decode import decode, rows_where
 from buzzboard.settings import FAST_LANE
 
 # A broadcast side is accepted only below this many rows.
@@ -38,9 +38,9 @@ def dedup_posts(feed: DataFrame) -> DataFrame:
 
     Posts are objects with an integer ``id`` and no ``delete`` key.
     """
-    posts = (decode(feed)
-             .where(~F.col("is_corrupt") & ~F.col("is_delete") & F.col("post_id").isNotNull())
-             .select("seq", "ts", "post_id", "value"))
+    d = decode(feed)
+    posts = rows_where(d, ~F.col("is_corrupt") & ~F.col("is_delete")
+                       & F.col("post_id").isNotNull()).select("seq", "ts", "post_id", "value")
     return first_by_seq(posts, ["post_id"], ["seq", "ts", "post_id", "value"])
 
 
@@ -99,5 +99,5 @@ def late_messages(feed: DataFrame, lateness_seconds: float = 10.0,
 
 def published_records(feed: DataFrame) -> DataFrame:
     """Messages that parse as JSON, re-encoded as ASCII-only JSON records."""
-    d = decode(feed).where(F.col("is_json"))
+    d = rows_where(decode(feed), F.col("is_json"))
     return d.select("seq", "ts", ascii_json("value").alias("value"))

@@ -6,23 +6,27 @@
 - authors: the display name ``user.name`` of at least three code points;
 - watchlist: every token of the upper-cased text equal to an active term.
 
-Extraction happens before any explode where possible, so the exploded rows
-are only the ones that count.
+Tokens are produced by ``explode`` and filtered afterwards, and watchlist
+terms are a literal set: no lambda functions, so every step stays inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzboard.functions.text import (clean_term, keyword_tokens, long_enough, split_spaces,
-                                      watchlist_tokens)
+from buzzboard.functions.text import clean_term, is_keyword, long_enough, split_spaces
 from buzzboard.functions.time import bucket_end
 from buzzboard.settings import FAST_LANE, SLOW_LANE
 
-# Upper bound on watchlist terms inlined into the plan as a literal array.
+# Upper bound on watchlist terms inlined into plans as a literal set.
 MAX_INLINE_TERMS = 10_000
 
+ALL_ANALYTICS = ("hashtags", "keywords", "authors", "watchlist")
+
 
 def active_terms(watch_terms: DataFrame) -> DataFrame:
     """Active watchlist terms, trimmed and upper-cased, one row each."""
@@ -32,91 +36,122 @@ def active_terms(watch_terms: DataFrame) -> DataFrame:
             .distinct())
 
 
-def term_array(watch_terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Column:
-    """The active terms as a literal array column.
+def load_terms(watch_terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> tuple[str, ...]:
+    """The active terms, for use as a literal set in plans.
 
     The watchlist is a small dimension table; its size is checked before it is
     brought to the driver, and a list beyond ``max_terms`` is refused.
     """
-    terms = active_terms(watch_terms)
-    rows = terms.limit(max_terms + 1).collect()
+    rows = active_terms(watch_terms).limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         raise ValueError(f"watchlist holds more than {max_terms} active terms")
-    values = sorted(r["term"] for r in rows)
-    if not values:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(v) for v in values])
+    return tuple(sorted(r["term"] for r in rows))
+
+
+def is_term(token: Column, terms: Sequence[str]) -> Column:
+    return token.isin(list(terms)) if terms else F.lit(False)
+
+
+def countable_hashtag() -> Column:
+    return F.when(~F.col("is_delete"), F.col("first_hashtag"))
+
+
+def countable_author() -> Column:
+    name = F.col("user_name")
+    return F.when(long_enough(name), name)
+
+
+def _each(value: Column) -> Column:
+    """Zero or one row: ``value`` when it is not null.
+
+    Keys are emitted through generators rather than filters, so that the
+    optimizer cannot push a condition below the JSON decoding (see
+    ``decode.rows_where``).
+    """
+    return F.explode(F.when(value.isNotNull(), F.array(value)))
 
 
 def first_hashtags(posts: DataFrame, batch_seconds: int = FAST_LANE.batch_seconds) -> DataFrame:
     """One row per countable post: ``seq, hashtag, ts, date``."""
-    return (posts.where(~F.col("is_delete") & F.col("first_hashtag").isNotNull())
-                 .select("seq", F.col("first_hashtag").alias("hashtag"), "ts",
-                         bucket_end("ts", batch_seconds).alias("date")))
+    return (posts.select("seq", "ts", _each(countable_hashtag()).alias("hashtag"))
+                 .select("seq", "hashtag", "ts", bucket_end("ts", batch_seconds).alias("date")))
+
+
+def _tokens(posts: DataFrame) -> DataFrame:
+    return posts.select("seq", "ts", F.explode(split_spaces(F.col("text"))).alias("_tok"))
 
 
 def keyword_occurrences(posts: DataFrame, batch_seconds: int = FAST_LANE.batch_seconds
                         ) -> DataFrame:
     """One row per keyword occurrence: ``seq, text, ts, date``."""
-    return (posts.where(F.col("text").isNotNull())
-                 .select("seq", "ts", F.explode(keyword_tokens(F.col("text"))).alias("text"))
-                 .select("seq", "text", "ts", bucket_end("ts", batch_seconds).alias("date")))
+    return (_tokens(posts).where(is_keyword(F.col("_tok")))
+            .select("seq", F.col("_tok").alias("text"), "ts",
+                    bucket_end("ts", batch_seconds).alias("date")))
 
 
 def author_occurrences(posts: DataFrame, batch_seconds: int = SLOW_LANE.batch_seconds
                        ) -> DataFrame:
     """One row per message with a countable display name: ``seq, user_name, ts, date``."""
-    return (posts.where(F.col("user_name").isNotNull() & long_enough(F.col("user_name")))
+    return (posts.select("seq", "ts", _each(countable_author()).alias("user_name"))
                  .select("seq", "user_name", "ts", bucket_end("ts", batch_seconds).alias("date")))
 
 
-def watchlist_occurrences(posts: DataFrame, terms: Column,
+def watchlist_occurrences(posts: DataFrame, terms: Sequence[str],
                           batch_seconds: int = SLOW_LANE.batch_seconds) -> DataFrame:
-    """One row per watchlist hit: ``seq, words, ts, date``."""
-    return (posts.where(F.col("text").isNotNull())
-                 .select("seq", "ts",
-                         F.explode(watchlist_tokens(F.col("text"), terms)).alias("words"))
-                 .select("seq", "words", "ts", bucket_end("ts", batch_seconds).alias("date")))
-
-
-def label_pairs(analytics: tuple[str, ...], terms: Column | None = None) -> Column:
-    """Per decoded message, its ``(analytic, label)`` occurrences as one array.
+    """One row per watchlist hit: ``seq, words, ts, date``.
 
-    ``analytics`` names the boards to extract (``hashtags``, ``keywords``,
-    ``authors``, ``watchlist``). Missing parts give empty arrays, so a
-    message without text keeps its hashtag and author.
+    ``upper`` applies the full Unicode mapping (``ß`` becomes ``SS``). It never
+    creates or removes a space, so upper-casing each token equals splitting
+    the upper-cased text.
     """
-    def pairs(analytic: str, labels: Column) -> Column:
-        return F.transform(labels, lambda x: F.struct(F.lit(analytic).alias("analytic"),
-                                                      x.alias("label")))
-
-    text = F.col("text")
-    none = F.array().cast("array<string>")
-    parts = {
-        "hashtags": lambda: F.when(~F.col("is_delete") & F.col("first_hashtag").isNotNull(),
-                                   F.array(F.col("first_hashtag"))).otherwise(none),
-        "keywords": lambda: F.coalesce(keyword_tokens(text), none),
-        "authors": lambda: F.when(F.col("user_name").isNotNull() & long_enough(F.col("user_name")),
-                                  F.array(F.col("user_name"))).otherwise(none),
-        "watchlist": lambda: F.coalesce(watchlist_tokens(text, terms), none),
-    }
-    return F.concat(*[pairs(a, parts[a]()) for a in analytics])
+    up = F.upper(F.col("_tok"))
+    return (_tokens(posts).where(is_term(up, terms))
+            .select("seq", up.alias("words"), "ts", bucket_end("ts", batch_seconds).alias("date")))
 
 
-ALL_ANALYTICS = ("hashtags", "keywords", "authors", "watchlist")
-
-
-def key_occurrences(posts: DataFrame, terms: Column) -> DataFrame:
-    """The shared input of the four leaderboards, from one decode.
+def labelled_occurrences(posts: DataFrame, analytics: Sequence[str] = ALL_ANALYTICS,
+                         terms: Sequence[str] = ()) -> DataFrame:
+    """``(seq, ts, analytic, label)`` for several analytics from one decode.
 
-    Each message yields an array of ``(analytic, label)`` pairs that is
-    exploded once, so the feed is read and parsed a single time.
+    Each message is exploded once with positions: position 0 holds its
+    countable hashtag, position 1 its countable author, and the positions
+    after them its text tokens. A token can count twice (as a keyword and as
+    a watchlist term), so a second, two-element explode tags it both ways.
+    Rows without a label are dropped.
     """
-    return (posts.select("seq", "ts", F.explode(label_pairs(ALL_ANALYTICS, terms)).alias("o"))
-                 .select("seq", F.col("o.analytic").alias("analytic"),
-                         F.col("o.label").alias("label"),
-                         bucket_end("ts", FAST_LANE.batch_seconds).alias("fast_date"),
-                         bucket_end("ts", SLOW_LANE.batch_seconds).alias("slow_date")))
+    want = set(analytics)
+    none = F.lit(None).cast("string")
+    items = F.concat(
+        F.array(countable_hashtag() if "hashtags" in want else none),
+        F.array(countable_author() if "authors" in want else none),
+        F.coalesce(split_spaces(F.col("text")), F.array().cast("array<string>")))
+    exploded = posts.select("seq", "ts", F.posexplode(items).alias("_pos", "_item"))
+    pos, item = F.col("_pos"), F.col("_item")
+    token_kinds = []
+    if "keywords" in want:
+        token_kinds.append(F.struct(F.lit("keywords").alias("a"),
+                                    F.when(is_keyword(item), item).alias("l")))
+    if "watchlist" in want:
+        up = F.upper(item)
+        token_kinds.append(F.struct(F.lit("watchlist").alias("a"),
+                                    F.when(is_term(up, terms), up).alias("l")))
+    single = F.array(F.struct(
+        F.when(pos == 0, F.lit("hashtags")).otherwise(F.lit("authors")).alias("a"),
+        item.alias("l")))
+    no_kinds = F.array().cast("array<struct<a:string,l:string>>")
+    kinds = F.when(pos < 2, single).otherwise(F.array(*token_kinds) if token_kinds else no_kinds)
+    tagged = exploded.select("seq", "ts", F.explode(kinds).alias("_k"))
+    return (tagged.where(F.col("_k.l").isNotNull())
+                  .select("seq", "ts", F.col("_k.a").alias("analytic"),
+                          F.col("_k.l").alias("label")))
+
+
+def key_occurrences(posts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The shared input of the four leaderboards, from one decode."""
+    occ = labelled_occurrences(posts, ALL_ANALYTICS, terms)
+    return occ.select("seq", "analytic", "label",
+                      bucket_end("ts", FAST_LANE.batch_seconds).alias("fast_date"),
+                      bucket_end("ts", SLOW_LANE.batch_seconds).alias("slow_date"))
 
 
 def tokenize(posts: DataFrame) -> DataFrame:
@@ -125,11 +160,7 @@ def tokenize(posts: DataFrame) -> DataFrame:
     Includes texts of delete notices; empty tokens from runs of spaces are kept
     so that joining the tokens with single spaces gives the text back.
     """
-    return (posts.where(F.col("text").isNotNull())
-                 .select("seq", F.posexplode(split_spaces(F.col("text"))).alias("token_pos", "token"))
+    return (posts.select("seq", F.posexplode(split_spaces(F.col("text")))
+                         .alias("token_pos", "token"))
                  .select("seq", F.col("token_pos").cast("int").alias("token_pos"), "token",
                          F.upper("token").alias("token_upper")))
-
-
-def posts_with_text(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("text").isNotNull())

@@ -15,8 +15,8 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_feed(spark, data_dir))
 
 
-def terms(spark: SparkSession, data_dir: str):
-    return K.term_array(read_watch_terms(spark, data_dir))
+def terms(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    return K.load_terms(read_watch_terms(spark, data_dir))
 
 
 def hashtag_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

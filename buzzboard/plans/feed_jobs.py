@@ -83,7 +83,7 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``(analytic, label)`` occurrences of all four boards, decoded once."""
-    terms = K.term_array(read_watch_terms(spark, data_dir))
+    terms = K.load_terms(read_watch_terms(spark, data_dir))
     return K.key_occurrences(D.decode(read_feed(spark, data_dir)), terms)
 
 

@@ -110,7 +110,7 @@ def backfill_fast_lane(spark: SparkSession, data_dir: str, lo: datetime | str |
 def backfill_slow_lane(spark: SparkSession, data_dir: str, lo: datetime | str | None = None,
                        hi: datetime | str | None = None) -> DataFrame:
     """The slow lane's author and watchlist rows rebuilt from the stored feed."""
-    terms = K.term_array(read_watch_terms(spark, data_dir))
+    terms = K.load_terms(read_watch_terms(spark, data_dir))
     return lane_rows(read_feed(spark, data_dir), SLOW_LANE, (B.AUTHORS, B.WATCHLIST), terms,
                      lo=lo, hi=hi)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzboard.functions.time import in_trailing_range, scan_superset, to_utc, ts_lit, utc_day
@@ -38,8 +38,8 @@ def _posts(spark: SparkSession, data_dir: str, anchor=None, lookback: timedelta
     return decode(feed)
 
 
-def _terms(spark: SparkSession, data_dir: str) -> Column:
-    return K.term_array(read_watch_terms(spark, data_dir))
+def _terms(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    return K.load_terms(read_watch_terms(spark, data_dir))
 
 
 def trailing_from_feed(spark: SparkSession, data_dir: str, board: B.Board,
@@ -209,10 +209,8 @@ def approx_top_keywords_hour(spark: SparkSession, data_dir: str,
 
 def approx_distinct_authors_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct display names per UTC day."""
-    posts = _posts(spark, data_dir)
-    names = (posts.where(F.col("user_name").isNotNull()
-                         & (F.length("user_name") >= 3))
-                  .select(utc_day("ts").alias("day"), "user_name"))
+    names = (K.author_occurrences(_posts(spark, data_dir))
+             .select(utc_day("ts").alias("day"), "user_name"))
     return SK.approx_distinct_per(names, "day", "user_name", "est_authors")
 
 

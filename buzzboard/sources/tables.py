@@ -7,7 +7,6 @@ folder. Schemas are declared, never inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -49,9 +48,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Decoding JSON is CPU-bound, so a feed stored as a few large row groups
+    would be decoded by a few tasks. A scan with fewer partitions than the
+    default parallelism reads less than ``cores x maxPartitionBytes``, so
+    hashing it on its unique ``seq`` across the cores is a cheap shuffle (and,
+    unlike a round-robin spread, needs no sort to be repeatable); larger scans
+    are left as they are and never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "seq")
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message feed, one row per delivered message."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "feed_messages"))
+    feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "feed_messages"))
+    return spread_small_scan(feed)
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -93,7 +109,3 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         if found:
             return str(found)
     return None
-
-
-def non_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

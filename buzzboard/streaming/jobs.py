@@ -69,7 +69,7 @@ def decode_feed_stream(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def _terms_for(spark: SparkSession, data_dir: str, job: L.LaneJob):
     if any(b is B.WATCHLIST for b in job.boards):
-        return K.term_array(read_watch_terms(spark, data_dir))
+        return K.load_terms(read_watch_terms(spark, data_dir))
     return None
 
 

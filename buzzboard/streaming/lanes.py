@@ -14,7 +14,7 @@ Board tables hold ``(<key>, date, <total>)`` plus the ``unit`` partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,17 +59,22 @@ def _unit(ts: Column, seconds: int) -> Column:
     return F.unix_seconds(bucket_end(ts, seconds))
 
 
-def contributions(job: LaneJob, feed_batch: DataFrame, terms: Column | None) -> DataFrame:
-    """What one micro-batch of feed rows adds to the lane's store."""
-    posts = decode(feed_batch)
-    labels = K.label_pairs(tuple(b.name for b in job.boards), terms)
+def contributions(job: LaneJob, posts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """What one micro-batch of decoded messages adds to the lane's store.
+
+    Capped lanes store ``(unit, seq, ts, analytic, label)`` rows: every
+    message once with a null analytic (the cap counts every message), plus
+    one row per occurrence. Uncapped lanes store partial counts
+    ``(unit, date, analytic, label, n)``.
+    """
+    occ = K.labelled_occurrences(posts, tuple(b.name for b in job.boards), terms)
+    unit = _unit(F.col("ts"), job.unit_seconds).alias("unit")
     if job.cap is not None:
-        return posts.select("seq", "ts", labels.alias("labels"),
-                            _unit(F.col("ts"), job.unit_seconds).alias("unit"))
-    occ = posts.select("ts", F.explode(labels).alias("o"))
-    return (occ.groupBy(_unit(F.col("ts"), job.unit_seconds).alias("unit"),
-                        bucket_end("ts", job.batch_seconds).alias("date"),
-                        F.col("o.analytic").alias("analytic"), F.col("o.label").alias("label"))
+        none = F.lit(None).cast("string")
+        messages = posts.select(unit, "seq", "ts", none.alias("analytic"), none.alias("label"))
+        return messages.unionByName(occ.select(unit, "seq", "ts", "analytic", "label"))
+    return (occ.groupBy(unit, bucket_end("ts", job.batch_seconds).alias("date"),
+                        "analytic", "label")
                .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -77,11 +82,11 @@ def unit_counts(job: LaneJob, stored: DataFrame) -> DataFrame:
     """Exact counts per ``(unit, analytic, date, label)`` from the stored units."""
     if job.cap is None:
         return stored.groupBy("unit", "analytic", "date", "label").agg(F.sum("n").alias("n"))
-    admitted = cap_per_interval(stored, job.unit_seconds, job.cap)
-    occ = admitted.select("unit", bucket_end("ts", job.batch_seconds).alias("date"),
-                          F.explode("labels").alias("o"))
-    return (occ.groupBy("unit", F.col("o.analytic").alias("analytic"), "date",
-                        F.col("o.label").alias("label"))
+    messages = stored.where(F.col("analytic").isNull()).select("seq", "ts")
+    admitted = cap_per_interval(messages, job.unit_seconds, job.cap).select("seq")
+    occ = stored.where(F.col("analytic").isNotNull()).join(admitted, "seq", "left_semi")
+    return (occ.groupBy("unit", "analytic", bucket_end("ts", job.batch_seconds).alias("date"),
+                        "label")
                .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -100,7 +105,7 @@ def lane_paths(root: str, job: LaneJob) -> dict[str, str]:
     return paths
 
 
-def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Column | None,
+def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Sequence[str],
                        after_write: Callable[[int, str], None] | None = None):
     """The ``foreachBatch`` function of a lane.
 
@@ -110,11 +115,12 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Colu
     paths = lane_paths(root, job)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        contrib = contributions(job, batch, terms).persist()
+        posts = decode(batch).persist()
         try:
-            units = V.store_contributions(contrib, batch_id, paths["store"])
+            units = V.store_contributions(contributions(job, posts, terms), batch_id,
+                                          paths["store"])
         finally:
-            contrib.unpersist()
+            posts.unpersist()
         if not units:
             return
         counts = unit_counts(job, V.read_units(spark, paths["store"], units)).persist()
@@ -131,7 +137,7 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Colu
 
 
 def start_lane(spark: SparkSession, feed_stream: DataFrame, job: LaneJob, root: str,
-               terms: Column | None = None, trigger: dict | None = None,
+               terms: Sequence[str] = (), trigger: dict | None = None,
                after_write: Callable[[int, str], None] | None = None):
     """Start a lane over a feed stream; returns the ``StreamingQuery``.
 
