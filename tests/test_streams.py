@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 import uuid
 
 import pytest
@@ -27,6 +28,13 @@ def pieces(spark, sf001, scratch):
     return split_feed(spark, sf001, os.path.join(scratch, "feed-pieces"), 4)
 
 
+def _stage(pieces, names, staged):
+    """Copy pieces in order, with gaps so their modification times keep that order."""
+    for f in names:
+        shutil.copy(os.path.join(pieces, f), staged)
+        time.sleep(0.05)
+
+
 def _fresh(scratch, name):
     return os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}")
 
@@ -46,12 +54,10 @@ def test_slow_lane_restart_resumes_without_loss_or_repeats(spark, sf001, pieces,
     staged = _fresh(scratch, "staged")
     os.makedirs(staged)
     files = sorted(f for f in os.listdir(pieces) if f.endswith(".parquet"))
-    for f in files[:2]:
-        shutil.copy(os.path.join(pieces, f), staged)
+    _stage(pieces, files[:2], staged)
     root = _fresh(scratch, "slow")
     SJ.slow_lane_stream(spark, sf001, work_dir=root, source=staged, max_files=1)
-    for f in files[2:]:
-        shutil.copy(os.path.join(pieces, f), staged)
+    _stage(pieces, files[2:], staged)
     got = SJ.slow_lane_stream(spark, sf001, work_dir=root, source=staged, max_files=1)
     _same(got, oracle.duck(sf001), HJ.SLOW_LANE_BOARDS_SQL)
 
@@ -100,11 +106,9 @@ def test_stream_cap_counts_arrivals_across_batches_and_restarts(spark, sf001, pi
              .trigger(availableNow=True).start(f"{root}/out"))
         q.awaitTermination()
 
-    for f in files[:2]:
-        shutil.copy(os.path.join(pieces, f), staged)
+    _stage(pieces, files[:2], staged)
     run()
-    for f in files[2:]:
-        shutil.copy(os.path.join(pieces, f), staged)
+    _stage(pieces, files[2:], staged)
     run()
     got = spark.read.parquet(f"{root}/out").select(
         "seq", "shard", "pos", "ts", "msg_key", "value", "window_end")
