@@ -22,11 +22,15 @@ SLICE_SECONDS = 1
 
 
 def cap_per_interval(feed: DataFrame, window_seconds: int, cap: int,
-                     slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+                     slice_seconds: int = SLICE_SECONDS,
+                     max_windows: int | None = None) -> DataFrame:
     """Rows admitted by a cap of ``cap`` per ``window_seconds`` window.
 
     Adds ``window_end``. Every row counts toward its window's quota; the quota
-    starts afresh in every window and nothing is carried over.
+    starts afresh in every window and nothing is carried over. The per-window
+    cut table is broadcast when its row count (one per window) is known to be
+    small: ``max_windows`` states a bound the caller knows, otherwise the
+    windows are counted first.
     """
     slice_us = slice_seconds * 1_000_000
     rows = feed.select("*", bucket_end("ts", window_seconds).alias("window_end"),
@@ -42,7 +46,7 @@ def cap_per_interval(feed: DataFrame, window_seconds: int, cap: int,
         F.max(F.when(whole, F.col("_slice"))).alias("_whole_until"),
         F.max(F.when(crossing, F.col("_slice"))).alias("_cut_slice"),
         F.max(F.when(crossing, F.col("_before"))).alias("_cut_before"))
-    n_windows = cuts.count()
+    n_windows = max_windows if max_windows is not None else cuts.count()
     if n_windows <= MAX_BROADCAST_ROWS:
         cuts = F.broadcast(cuts)
     tagged = rows.join(cuts, "window_end")

@@ -164,8 +164,7 @@ SLIDE_SECONDS = 600
 WINDOW_SECONDS = 3_600
 
 
-def _hashtag_partials(batch: DataFrame, unit: F.Column, *extra: F.Column) -> DataFrame:
-    tags = K.first_hashtags(decode(batch))
+def _hashtag_partials(tags: DataFrame, unit: F.Column, *extra: F.Column) -> DataFrame:
     return (tags.groupBy(unit.alias("unit"), *extra, "hashtag")
                 .agg(F.count(F.lit(1)).alias("n")))
 
@@ -182,13 +181,14 @@ def sliding_handler(spark: SparkSession, root: str, k: int = 10):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         start = F.unix_seconds(bucket_end("ts", SLIDE_SECONDS)) - F.lit(SLIDE_SECONDS)
-        partial = _hashtag_partials(batch, start).persist()
+        tags = K.first_hashtags(decode(batch)).persist()
         try:
-            slices = V.store_contributions(partial, batch_id, store)
+            slices = V.touched_units(tags, start)
+            if not slices:
+                return
+            V.store_contributions(_hashtag_partials(tags, start), batch_id, store)
         finally:
-            partial.unpersist()
-        if not slices:
-            return
+            tags.unpersist()
         ends = sorted({s + SLIDE_SECONDS * j for s in slices for j in range(1, per_window + 1)})
         needed = sorted({e - SLIDE_SECONDS * j for e in ends for j in range(1, per_window + 1)})
         stored = V.read_units(spark, store, needed)
@@ -198,8 +198,9 @@ def sliding_handler(spark: SparkSession, root: str, k: int = 10):
                          .where(F.col("unit").isin(ends)))
         totals = windows.groupBy("unit", "hashtag").agg(F.sum("n").cast("bigint").alias("total"))
         top = ranked(totals, "hashtag", "total", "unit", k)
-        V.replace_units(spark, top.select("unit", F.timestamp_seconds("unit").alias("window_end"),
-                                          "rank", "hashtag", "total"), table, ends)
+        V.replace_units(spark, {table: top.select(
+            "unit", F.timestamp_seconds("unit").alias("window_end"), "rank", "hashtag",
+            "total")}, ends)
 
     return process
 
@@ -228,14 +229,16 @@ def hourly_handler(spark: SparkSession, root: str, k: int = 10):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         date = bucket_end("ts", B.HASHTAGS.batch_seconds)
-        partial = _hashtag_partials(batch, F.unix_seconds(ceil_to(date, hour)),
-                                    date.alias("date")).persist()
+        unit = F.unix_seconds(ceil_to(date, hour))
+        tags = K.first_hashtags(decode(batch)).persist()
         try:
-            units = V.store_contributions(partial, batch_id, store)
+            units = V.touched_units(tags, unit)
+            if not units:
+                return
+            V.store_contributions(_hashtag_partials(tags, unit, date.alias("date")), batch_id,
+                                  store)
         finally:
-            partial.unpersist()
-        if not units:
-            return
+            tags.unpersist()
         anchors = sorted({u + d for u in units for d in (0, hour)})
         needed = sorted({a - d for a in anchors for d in (0, hour)})
         stored = V.read_units(spark, store, needed)
@@ -250,8 +253,9 @@ def hourly_handler(spark: SparkSession, root: str, k: int = 10):
         totals = (per_anchor.groupBy("unit", "hashtag")
                             .agg(F.sum("total_hashtag").cast("bigint").alias("total_global")))
         top = ranked(totals, "hashtag", "total_global", "unit", k)
-        V.replace_units(spark, top.select("unit", F.timestamp_seconds("unit").alias("anchor"),
-                                          "rank", "hashtag", "total_global"), table, anchors)
+        V.replace_units(spark, {table: top.select(
+            "unit", F.timestamp_seconds("unit").alias("anchor"), "rank", "hashtag",
+            "total_global")}, anchors)
 
     return process
 

@@ -78,13 +78,27 @@ def contributions(job: LaneJob, posts: DataFrame, terms: Sequence[str]) -> DataF
                .agg(F.count(F.lit(1)).alias("n")))
 
 
-def unit_counts(job: LaneJob, stored: DataFrame) -> DataFrame:
-    """Exact counts per ``(unit, analytic, date, label)`` from the stored units."""
+def unit_counts(job: LaneJob, stored: DataFrame, n_units: int | None = None) -> DataFrame:
+    """Exact counts per ``(unit, analytic, date, label)`` from the stored units.
+
+    With a cap, the messages offered per unit are counted first (one small
+    aggregate); only units that offered more than the cap go through the
+    cap's ordering, every other unit admits all its messages.
+    ``n_units`` bounds the number of cap windows read, when the caller knows it.
+    """
     if job.cap is None:
         return stored.groupBy("unit", "analytic", "date", "label").agg(F.sum("n").alias("n"))
-    messages = stored.where(F.col("analytic").isNull()).select("seq", "ts")
-    admitted = cap_per_interval(messages, job.unit_seconds, job.cap).select("seq")
-    occ = stored.where(F.col("analytic").isNotNull()).join(admitted, "seq", "left_semi")
+    messages = stored.where(F.col("analytic").isNull()).select("unit", "seq", "ts")
+    offered = messages.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).collect()
+    over = [r["unit"] for r in offered if r["n"] > job.cap]
+    occ = stored.where(F.col("analytic").isNotNull())
+    if over:
+        capped = messages.where(F.col("unit").isin(over)).select("seq", "ts")
+        admitted = cap_per_interval(capped, job.unit_seconds, job.cap,
+                                    max_windows=len(over)).select("seq")
+        occ = (occ.where(~F.col("unit").isin(over))
+                  .unionByName(occ.where(F.col("unit").isin(over))
+                                  .join(admitted, "seq", "left_semi")))
     return (occ.groupBy("unit", "analytic", bucket_end("ts", job.batch_seconds).alias("date"),
                         "label")
                .agg(F.count(F.lit(1)).alias("n")))
@@ -117,19 +131,18 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Sequ
     def process(batch: DataFrame, batch_id: int) -> None:
         posts = decode(batch).persist()
         try:
-            units = V.store_contributions(contributions(job, posts, terms), batch_id,
-                                          paths["store"])
+            units = V.touched_units(posts, _unit(F.col("ts"), job.unit_seconds))
+            if not units:
+                return
+            V.store_contributions(contributions(job, posts, terms), batch_id, paths["store"])
         finally:
             posts.unpersist()
-        if not units:
-            return
-        counts = unit_counts(job, V.read_units(spark, paths["store"], units)).persist()
+        counts = unit_counts(job, V.read_units(spark, paths["store"], units), len(units)).persist()
+        results = {paths[b.name]: board_rows(job, counts, b) for b in job.boards}
+        board_of = {paths[b.name]: b.name for b in job.boards}
+        hook = (lambda path: after_write(batch_id, board_of[path])) if after_write else None
         try:
-            for b in job.boards:
-                rows = board_rows(job, counts, b)
-                V.replace_units(spark, rows, paths[b.name], units)
-                if after_write:
-                    after_write(batch_id, b.name)
+            V.replace_units(spark, results, units, hook)
         finally:
             counts.unpersist()
 

@@ -9,7 +9,9 @@ A view is maintained in two tables under one root folder:
   reads of a few units skip the other row groups;
 - result tables partitioned by ``day``: for every unit a micro-batch
   touches, the result is recomputed from the whole store of that unit; the
-  touched days are rewritten with their untouched units carried over.
+  touched days are rewritten with their untouched units carried over. Day
+  partitions keep the number of folders (and of partition commits per
+  micro-batch) small even when a catch-up micro-batch touches many units.
 
 A unit is a time span on which the result depends alone (an intake-cap
 window, an hour). A late row only re-opens its own unit, so no watermark is
@@ -23,7 +25,7 @@ import uuid
 from datetime import date, timedelta
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzboard.sources import sinks
@@ -46,20 +48,22 @@ def _day(unit_col) -> F.Column:
     return F.date_from_unix_date(F.floor(unit_col / F.lit(86_400)).cast("int"))
 
 
-def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> list:
-    """Write one micro-batch's contributions and return the units it touches.
+def touched_units(df: DataFrame, unit: Column) -> list:
+    """The distinct units of a (small, cached) micro-batch."""
+    return sorted(r["unit"] for r in df.select(unit.alias("unit")).distinct().collect())
+
+
+def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> None:
+    """Write one micro-batch's contributions.
 
     ``contrib`` must carry a ``unit`` column (epoch seconds). The write
     replaces the ``(day, batch_id)`` partitions, so a replay of the same batch
-    is a no-op. Callers should persist ``contrib``: it is read twice.
+    is a no-op.
     """
-    units = [r["unit"] for r in contrib.select("unit").distinct().collect()]
-    if units:
-        rows = (contrib.withColumn("day", _day(F.col("unit")))
-                       .withColumn("batch_id", F.lit(int(batch_id)))
-                       .repartition("day").sortWithinPartitions("unit"))
-        sinks.replace_partitions(rows, store_path, ["day", "batch_id"])
-    return units
+    rows = (contrib.withColumn("day", _day(F.col("unit")))
+                   .withColumn("batch_id", F.lit(int(batch_id)))
+                   .repartition("day").sortWithinPartitions("unit"))
+    sinks.replace_partitions(rows, store_path, ["day", "batch_id"])
 
 
 def read_units(spark: SparkSession, store_path: str, units: Sequence) -> DataFrame:
@@ -75,27 +79,40 @@ def _date_of(day_number: int) -> date:
     return date(1970, 1, 1) + timedelta(days=int(day_number))
 
 
-def replace_units(spark: SparkSession, result: DataFrame, table_path: str,
-                  units: Sequence) -> None:
-    """Make ``result`` the content of ``units`` in a day-partitioned table.
+def replace_units(spark: SparkSession, results: dict[str, DataFrame], units: Sequence,
+                  on_written: Callable[[str], None] | None = None) -> None:
+    """Make each result the content of ``units`` in its day-partitioned table.
 
-    The days holding the units are rewritten: their rows of other units are
-    kept, their rows of the given units are replaced by ``result`` (a unit
-    with no result rows ends up empty). The merged rows are checkpointed to
-    the reliable checkpoint folder before the overwrite, so the job never
-    reads files it is replacing.
+    ``results`` maps table paths to rows carrying a ``unit`` column; when
+    there are several, their columns must have the same types in the same
+    order (names may differ). The days holding the units are rewritten: their
+    rows of other units are kept, their rows of the given units are replaced
+    (a unit with no result rows ends up empty). All merged rows are
+    checkpointed together to the reliable checkpoint folder before the
+    overwrites, so no job reads files it is replacing. ``on_written(path)`` is
+    called after each table is written.
     """
     days = [_date_of(d) for d in sorted({u // 86_400 for u in units})]
-    new = result.withColumn("day", _day(F.col("unit")))
-    try:
-        existing = spark.read.parquet(table_path).where(F.col("day").isin(days))
-        existing.limit(1).count()
-    except Exception:
-        existing = None
-    if existing is not None:
-        kept = existing.where(~F.col("unit").isin(list(units))).select(*new.columns)
-        new = kept.unionByName(new).checkpoint(eager=True)
-    sinks.replace_partitions(new.repartition("day"), table_path, ["day"])
+    merged, names = None, []
+    for i, (path, result) in enumerate(results.items()):
+        new = result.withColumn("day", _day(F.col("unit")))
+        names.append(new.columns)
+        try:
+            existing = spark.read.parquet(path).where(F.col("day").isin(days))
+            new = (existing.where(~F.col("unit").isin(list(units)))
+                           .select(*new.columns).unionByName(new))
+        except Exception:
+            pass
+        tagged = new.select(F.lit(i).alias("_table"), *new.columns)
+        merged = tagged if merged is None else merged.union(tagged)
+    if merged is None:
+        return
+    merged = merged.repartition("day").checkpoint(eager=True)
+    for i, path in enumerate(results):
+        rows = merged.where(F.col("_table") == i).drop("_table").toDF(*names[i])
+        sinks.replace_partitions(rows, path, ["day"])
+        if on_written:
+            on_written(path)
 
 
 def run_view(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
