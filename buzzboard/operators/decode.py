@@ -76,3 +76,18 @@ def quarantine(feed: DataFrame) -> DataFrame:
                .otherwise(F.lit("not_object")))
     return (rows_where(d, F.col("is_corrupt"))
             .select("seq", "shard", "pos", "ts", "value", reason.alias("reason")))
+
+
+def drop_deletes(posts: DataFrame) -> DataFrame:
+    """Decoded rows without a top-level ``delete`` key."""
+    return rows_where(posts, ~F.col("is_delete"))
+
+
+def post_texts(posts: DataFrame) -> DataFrame:
+    """``(seq, ts, text)`` of the messages whose text is a JSON string."""
+    return rows_where(posts, F.col("text").isNotNull()).select("seq", "ts", "text")
+
+
+def hashtag_lists(posts: DataFrame) -> DataFrame:
+    """``(seq, ts, hashtags)`` of the messages with a non-empty hashtag list."""
+    return rows_where(posts, F.size(F.col("hashtags")) > 0).select("seq", "ts", "hashtags")
