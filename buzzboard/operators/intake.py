@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from buzzboard.functions.time import bucket_end
 from buzzboard.operators.feed import MAX_BROADCAST_ROWS
 from buzzboard.settings import Lane
+from buzzboard.sources.tables import checkpoint_root
 
 SLICE_SECONDS = 1
 
@@ -46,8 +47,10 @@ def cap_per_interval(feed: DataFrame, window_seconds: int, cap: int,
         F.max(F.when(whole, F.col("_slice"))).alias("_whole_until"),
         F.max(F.when(crossing, F.col("_slice"))).alias("_cut_slice"),
         F.max(F.when(crossing, F.col("_before"))).alias("_cut_before"))
-    n_windows = max_windows if max_windows is not None else cuts.count()
-    if n_windows <= MAX_BROADCAST_ROWS:
+    if max_windows is None:
+        cuts = _materialize(cuts)
+        max_windows = cuts.count()
+    if max_windows <= MAX_BROADCAST_ROWS:
         cuts = F.broadcast(cuts)
     tagged = rows.join(cuts, "window_end")
     out_cols = [*feed.columns, "window_end"]
@@ -60,6 +63,17 @@ def cap_per_interval(feed: DataFrame, window_seconds: int, cap: int,
     return direct.unionByName(boundary)
 
 
+def _materialize(small: DataFrame) -> DataFrame:
+    """Compute a small table once for the two branches that read it.
+
+    Checkpointed to the reliable checkpoint folder when one is configured;
+    otherwise the plan is left as it is and computed per branch.
+    """
+    if checkpoint_root(small.sparkSession):
+        return small.checkpoint(eager=True)
+    return small
+
+
 def cap_lane(feed: DataFrame, lane: Lane) -> DataFrame:
     """The lane's intake: first ``lane.cap`` rows per ``lane.cap_window_seconds``."""
     return cap_per_interval(feed, lane.cap_window_seconds, lane.cap)
