@@ -108,19 +108,27 @@ def from_labelled(board: Board, rows: DataFrame) -> DataFrame:
 
 
 def legacy_watchlist_rows(posts: DataFrame, terms: Sequence[str],
-                          batch_seconds: int = SLOW_LANE.batch_seconds) -> DataFrame:
+                          batch_seconds: int = SLOW_LANE.batch_seconds,
+                          copies_per_task: int = 100_000) -> DataFrame:
     """Watchlist rows as an older writer stored them: once per post with text.
 
     Each batch's watchlist rows are repeated ``n`` times, where ``n`` is the
     number of messages with a text in that batch. Batches without a term hit
-    give no rows. The repetition is an ``explode`` of ``sequence(1, n)`` after
-    a join on the batch time with the per-batch message count.
+    give no rows. The copies are made in two steps so that a busy batch does
+    not make one task emit all of them: each row is first split into chunks
+    of at most ``copies_per_task`` copies, the chunks are spread over tasks,
+    and each chunk is then exploded.
     """
     rows = leaderboard(WATCHLIST, posts, terms)
     with_text = (posts.groupBy(bucket_end("ts", batch_seconds).alias("date"))
                       .agg(F.count(F.col("text")).alias("_n"))
                       .where(F.col("_n") > 0))
-    return (rows.join(with_text, "date")
-                .select("words", "date", "total_word",
-                        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
-                .drop("_copy"))
+    c = F.lit(int(copies_per_task))
+    chunks = F.sequence(F.lit(0), ((F.col("_n") - 1) / c).cast("bigint"))
+    chunked = (rows.join(with_text, "date")
+                   .select("words", "date", "total_word", "_n", F.explode(chunks).alias("_chunk")))
+    spread = chunked.repartition("words", "date", "_chunk")
+    size = F.least(c, F.col("_n") - F.col("_chunk") * c)
+    return (spread.select("words", "date", "total_word",
+                          F.explode(F.sequence(F.lit(1), size)).alias("_copy"))
+                  .drop("_copy"))

@@ -21,6 +21,7 @@ from buzzboard.operators import reports as R
 from buzzboard.operators import series as S
 from buzzboard.operators import sketches as SK
 from buzzboard.operators.decode import decode
+from buzzboard.operators.ranking import global_row_number
 from buzzboard.settings import HOUR, REPORT_TOP_K
 from buzzboard.sources import sinks
 from buzzboard.sources.tables import read_feed, read_watch_terms
@@ -129,8 +130,9 @@ def truncation_loss(spark: SparkSession, data_dir: str, board: B.Board,
     both = (exact.join(kept, board.key, "left")
                  .select(board.key, "exact", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
     both = both.withColumn("lost", F.col("exact") - F.col("kept"))
-    both = R.ranked(both, board.key, "exact", [], k=None, rank="exact_rank")
-    both = R.ranked(both, board.key, "kept", [], k=None, rank="kept_rank")
+    key = F.col(board.key).asc()
+    both = global_row_number(both, [F.col("exact").desc(), key], "exact_rank")
+    both = global_row_number(both, [F.col("kept").desc(), key], "kept_rank")
     return both.select(board.key, "exact", "kept", "lost", "exact_rank", "kept_rank")
 
 

@@ -35,3 +35,26 @@ def test_time_buckets_are_epoch_aligned(spark):
     assert rows[1]["b240"] == datetime(2024, 1, 1, 0, 4)
     assert rows[0]["h"] == datetime(2024, 1, 1, 1)
     assert str(rows[2]["d"]) == "2024-01-01"
+
+
+def test_global_row_number_matches_a_sorted_list(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from buzzboard.operators.ranking import global_row_number
+    rnd = random.Random(7)
+    rows = [(f"k{i}", rnd.choice([1, 2, 3, 50])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    out = global_row_number(df, [F.col("n").desc(), F.col("k").asc()], "r", partitions=7)
+    got = sorted((r["r"], r["k"]) for r in out.collect())
+    want = list(enumerate((k for k, n in sorted(rows, key=lambda x: (-x[1], x[0]))), start=1))
+    assert got == want
+
+
+def test_legacy_rows_spread_copies_in_chunks(spark):
+    from buzzboard.operators.boards import legacy_watchlist_rows
+    values = [post("SWAMP swamp", "Ann")] * 7 + [post("nothing here", "Bob")] * 3
+    posts = decode(spark.createDataFrame(feed_rows(values, ts=at(5)), FEED_SCHEMA))
+    rows = legacy_watchlist_rows(posts, ("SWAMP",), copies_per_task=4).collect()
+    assert len(rows) == 10 and {(r["words"], r["total_word"]) for r in rows} == {("SWAMP", 14)}
