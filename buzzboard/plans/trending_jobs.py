@@ -22,7 +22,7 @@ from buzzboard.operators import series as S
 from buzzboard.operators import sketches as SK
 from buzzboard.operators.decode import decode
 from buzzboard.operators.ranking import global_row_number
-from buzzboard.settings import HOUR, REPORT_TOP_K
+from buzzboard.settings import DAY, HOUR, REPORT_TOP_K
 from buzzboard.sources import sinks
 from buzzboard.sources.tables import read_feed, read_watch_terms
 from buzzboard.plans.duckdb_sql import feed_boards_sql, ts_literal
@@ -176,6 +176,34 @@ def daily_watchlist_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return board_series(spark, data_dir, B.WATCHLIST, 86_400)
 
 
+def daily_keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every UTC midnight, the top 10 keywords of the trailing day.
+
+    Built like the hourly keyword series (per-batch top 10 first, inclusive
+    range, totals summed) with a one-day lookback, for day-level dashboards.
+    """
+    rows = B.leaderboard(B.KEYWORDS, _posts(spark, data_dir))
+    return S.grid_series(rows, "text", "total_text", 86_400, DAY)
+
+
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each first hashtag was first counted, and the batch where it peaked.
+
+    Exact counts per 10-second batch (no cut); per hashtag: the first batch
+    date, the batch date of its highest count (earliest on ties), that count,
+    and its total over the feed. Every step is a partial aggregate, so a hot
+    hashtag costs one row per task before the shuffle.
+    """
+    counts = B.uncut_counts(B.HASHTAGS, _posts(spark, data_dir))
+    peak = F.struct(F.col("total_hashtag").alias("n"), (-F.unix_micros("date")).alias("t"),
+                    F.col("date").alias("d"))
+    return (counts.groupBy("hashtag")
+                  .agg(F.min("date").alias("first_date"), F.max(peak).alias("_peak"),
+                       F.sum("total_hashtag").cast("bigint").alias("total"))
+                  .select("hashtag", "first_date", F.col("_peak.d").alias("peak_date"),
+                          F.col("_peak.n").alias("peak_count"), "total"))
+
+
 def hashtag_risers(spark: SparkSession, data_dir: str,
                    anchor: datetime | str = FEED_HOUR_ANCHOR, k: int = 10) -> DataFrame:
     """The hashtags whose exact count grew most from the prior hour to the last."""
@@ -290,6 +318,14 @@ SELECT hashtag, last_hour, prior_hour, last_hour - prior_hour AS growth FROM (
   FROM hashtag_occ GROUP BY hashtag)
 WHERE last_hour > 0 ORDER BY growth DESC, hashtag LIMIT 10""")
 
+DAILY_KEYWORD_TOP10_SQL = _series_sql("keyword_board", "text", "total_text", "day")
+
+HASHTAG_FIRST_SEEN_SQL = feed_boards_sql("""
+SELECT hashtag, min(date) AS first_date,
+       arg_max(date, total_hashtag * 1e12 - epoch(date)) AS peak_date,
+       max(total_hashtag) AS peak_count, CAST(sum(total_hashtag) AS BIGINT) AS total
+FROM hashtag_counts GROUP BY hashtag""")
+
 DISTINCT_AUTHORS_PER_DAY_SQL = feed_boards_sql("""
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT user_name) AS est_authors
 FROM author_occ GROUP BY 1""")

@@ -63,6 +63,8 @@ BATCH_CASES = {
     "daily_author_series": (TJ.daily_author_series, TJ.DAILY_AUTHOR_TOP10_SQL),
     "daily_watchlist_series": (TJ.daily_watchlist_series, TJ.DAILY_WATCHLIST_TOP10_SQL),
     "hashtag_risers": (TJ.hashtag_risers, TJ.HASHTAG_RISERS_SQL),
+    "daily_keyword_series": (TJ.daily_keyword_series, TJ.DAILY_KEYWORD_TOP10_SQL),
+    "hashtag_first_seen": (TJ.hashtag_first_seen, TJ.HASHTAG_FIRST_SEEN_SQL),
     "dedup_board_history": (HJ.dedup_board_history, HJ.DISTINCT_STORED_ROWS_SQL),
     "compact_board_tables": (HJ.compact_board_tables, HJ.STORED_ROWS_WITH_DAY_SQL),
     "upsert_leaderboard_batches": (HJ.upsert_leaderboard_batches, HJ.MERGED_HASHTAG_BOARD_SQL),
