@@ -101,7 +101,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, when set."""
     for getter in (lambda: spark.conf.get("spark.checkpoint.dir", None),
                    lambda: spark.sparkContext.getConf().get("spark.checkpoint.dir", None),
-                   lambda: spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)):
+                   lambda: spark.sparkContext.getCheckpointDir()):
         try:
             found = getter()
         except Exception:

@@ -126,3 +126,16 @@ def test_producer_publishes_ascii_json_of_admitted_rows(spark, sf001, scratch):
     assert {r["seq"] for r in out} == set(raw)
     for r in out:
         assert r["value"].isascii() and json.loads(r["value"]) == json.loads(raw[r["seq"]])
+
+
+def test_decode_stream_resumes_without_loss_or_repeats(spark, sf001, pieces, scratch):
+    from buzzboard.plans import feed_jobs as FJ
+    staged = _fresh(scratch, "decode-staged")
+    os.makedirs(staged)
+    files = sorted(f for f in os.listdir(pieces) if f.endswith(".parquet"))
+    root = _fresh(scratch, "decode")
+    _stage(pieces, files[:1], staged)
+    SJ.decode_feed_stream(spark, sf001, work_dir=root, source=staged, max_files=1)
+    _stage(pieces, files[1:], staged)
+    got = SJ.decode_feed_stream(spark, sf001, work_dir=root, source=staged, max_files=1)
+    _same(got, oracle.duck(sf001), FJ.DECODED_POSTS_SQL)
