@@ -7,9 +7,10 @@ anchor. Instead every stored row is sent to the anchors whose range holds it:
   belongs to the grid points ``h`` with ``d <= h <= d + lookback``, a short
   array that is exploded;
 - for arbitrary anchors, time is cut into buckets one lookback long, so a
-  range ``[a - L, a]`` touches exactly two buckets; anchors and rows are
-  joined on the bucket number (an equi-join, never a cross product) and the
-  exact range is checked after the join.
+  range ``[a - L, a]`` touches exactly two buckets; stored rows outside the
+  buckets some anchor needs are dropped by a semi-join before aggregating,
+  then anchors and rows are joined on the bucket number (an equi-join, never
+  a cross product) and the exact range is checked after the join.
 """
 
 from __future__ import annotations
@@ -64,9 +65,12 @@ def anchored_reports(anchors: DataFrame, rows: DataFrame, key: str, total: str,
     first = _bucket(F.timestamp_micros(F.unix_micros("anchor") - lb), lookback)
     anchor_buckets = distinct.select("anchor", F.explode(F.array(first, first + 1))
                                      .alias("_bucket"))
+    needed = anchor_buckets.select("_bucket").distinct()
     stored = (rows.where(F.col(key).isNotNull())
-                  .groupBy("date", key).agg(F.sum(total).cast("bigint").alias(total)))
-    stored = stored.withColumn("_bucket", _bucket(F.col("date"), lookback))
+                  .withColumn("_bucket", _bucket(F.col("date"), lookback))
+                  .join(needed, "_bucket", "left_semi")
+                  .groupBy("_bucket", "date", key)
+                  .agg(F.sum(total).cast("bigint").alias(total)))
     joined = (anchor_buckets.join(stored, "_bucket")
               .where((F.col("date") <= F.col("anchor")) &
                      (F.unix_micros("date") >= F.unix_micros("anchor") - lb)))
