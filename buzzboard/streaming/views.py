@@ -66,13 +66,36 @@ def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> N
     sinks.replace_partitions(rows, store_path, ["day", "batch_id"])
 
 
+def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:
+    """Folders of the given day partitions that exist."""
+    out = []
+    for d in days:
+        path = f"{table.rstrip('/')}/day={d.isoformat()}"
+        try:
+            spark.read.option("basePath", table).parquet(path)
+            out.append(path)
+        except Exception:
+            continue
+    return out
+
+
+def _read_days(spark: SparkSession, table: str, days: Sequence[date]) -> DataFrame | None:
+    """The given day partitions of a table, listing only their folders.
+
+    The table gains folders with every micro-batch, so it is never listed as a
+    whole; the day folders are named directly.
+    """
+    paths = _day_paths(spark, table, days)
+    if not paths:
+        return None
+    return spark.read.option("basePath", table).parquet(*paths)
+
+
 def read_units(spark: SparkSession, store_path: str, units: Sequence) -> DataFrame:
-    """The stored contributions of the given units (day partitions pruned)."""
-    days = sorted({u // 86_400 for u in units})
-    return (spark.read.parquet(store_path)
-                 .where(F.col("day").isin([_date_of(d) for d in days]))
-                 .where(F.col("unit").isin(list(units)))
-                 .drop("batch_id", "day"))
+    """The stored contributions of the given units (only their days are listed)."""
+    days = [_date_of(d) for d in sorted({u // 86_400 for u in units})]
+    stored = _read_days(spark, store_path, days)
+    return stored.where(F.col("unit").isin(list(units))).drop("batch_id", "day")
 
 
 def _date_of(day_number: int) -> date:
@@ -97,12 +120,10 @@ def replace_units(spark: SparkSession, results: dict[str, DataFrame], units: Seq
     for i, (path, result) in enumerate(results.items()):
         new = result.withColumn("day", _day(F.col("unit")))
         names.append(new.columns)
-        try:
-            existing = spark.read.parquet(path).where(F.col("day").isin(days))
+        existing = _read_days(spark, path, days)
+        if existing is not None:
             new = (existing.where(~F.col("unit").isin(list(units)))
                            .select(*new.columns).unionByName(new))
-        except Exception:
-            pass
         tagged = new.select(F.lit(i).alias("_table"), *new.columns)
         merged = tagged if merged is None else merged.union(tagged)
     if merged is None:
