@@ -14,15 +14,25 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzboard.functions.time import in_trailing_range
+from buzzboard.functions.time import in_trailing_range, to_utc
 from buzzboard.operators.boards import Board, rank_within
 from buzzboard.settings import REPORT_TOP_K
 
 
 def trailing_range(rows: DataFrame, anchor: datetime | str, lookback: timedelta,
                    date: str = "date") -> DataFrame:
-    """Rows whose ``date`` lies in ``[anchor - lookback, anchor]``."""
-    return rows.where(in_trailing_range(date, anchor, lookback))
+    """Rows whose ``date`` lies in ``[anchor - lookback, anchor]``.
+
+    When the table carries a ``day`` column (the UTC date of ``date``, as in
+    day-partitioned board tables), the matching day range is added so that
+    only those partitions are listed and read.
+    """
+    out = rows.where(in_trailing_range(date, anchor, lookback))
+    if "day" in rows.columns:
+        hi = to_utc(anchor)
+        lo = hi - lookback
+        out = out.where(F.col("day").between(F.lit(lo.date()), F.lit(hi.date())))
+    return out
 
 
 def sum_counts(rows: DataFrame, key: str, total: str, out: str = "total_global") -> DataFrame:
