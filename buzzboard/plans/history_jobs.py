@@ -61,6 +61,19 @@ def upsert_leaderboard_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.replace_batches(stored_board(spark, data_dir, B.HASHTAGS), new_rows)
 
 
+def write_upserted_board(spark: SparkSession, data_dir: str, table_path: str) -> None:
+    """Merge the hashtag rows recomputed from the feed into the board at ``table_path``.
+
+    Every stored batch date present among the new rows is replaced; the merged
+    table is checkpointed before it overwrites the stored one, so the job never
+    reads files it is replacing. Running it again gives the same table.
+    """
+    new_rows = B.leaderboard(B.HASHTAGS, decode(read_feed(spark, data_dir)))
+    stored = read_board(spark, table_path, B.HASHTAGS.key, B.HASHTAGS.total)
+    merged = H.replace_batches(stored, new_rows).checkpoint(eager=True)
+    sinks.overwrite_table(merged, table_path)
+
+
 def lane_rows(feed: DataFrame, lane: Lane, boards: tuple[B.Board, ...], terms=None,
               lo: datetime | str | None = None, hi: datetime | str | None = None) -> DataFrame:
     """A lane's leaderboard rows in the shared ``(board, date, label, total)`` layout.
