@@ -10,7 +10,6 @@ top candidates of each partition move.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +67,7 @@ def top_k_per_batch(counts: DataFrame, key: str, total: str, k: int | None = BOA
                   .where(F.col("_rank") <= k).drop("_rank"))
 
 
-def board_occurrences(board: Board, posts: DataFrame, terms: Sequence[str] | None = None,
+def board_occurrences(board: Board, posts: DataFrame, terms: K.Terms | None = None,
                       batch_seconds: int | None = None) -> DataFrame:
     """The occurrences a board counts, as ``(seq, <key>, ts, date)``."""
     b = batch_seconds or board.batch_seconds
@@ -83,12 +82,12 @@ def board_occurrences(board: Board, posts: DataFrame, terms: Sequence[str] | Non
     return K.watchlist_occurrences(posts, terms, b)
 
 
-def uncut_counts(board: Board, posts: DataFrame, terms: Sequence[str] | None = None) -> DataFrame:
+def uncut_counts(board: Board, posts: DataFrame, terms: K.Terms | None = None) -> DataFrame:
     """Exact count of every key in every batch, with no top-k cut."""
     return count_per_batch(board_occurrences(board, posts, terms), board.key, board.total)
 
 
-def leaderboard(board: Board, posts: DataFrame, terms: Sequence[str] | None = None,
+def leaderboard(board: Board, posts: DataFrame, terms: K.Terms | None = None,
                 k: int | None = BOARD_TOP_K) -> DataFrame:
     """The stored leaderboard rows ``(<key>, date, <total>)`` of ``posts``."""
     return top_k_per_batch(uncut_counts(board, posts, terms), board.key, board.total, k)
@@ -107,7 +106,7 @@ def from_labelled(board: Board, rows: DataFrame) -> DataFrame:
                         F.col("total").alias(board.total)))
 
 
-def legacy_watchlist_rows(posts: DataFrame, terms: Sequence[str],
+def legacy_watchlist_rows(posts: DataFrame, terms: K.Terms,
                           batch_seconds: int = SLOW_LANE.batch_seconds,
                           copies_per_task: int = 100_000) -> DataFrame:
     """Watchlist rows as an older writer stored them: once per post with text.

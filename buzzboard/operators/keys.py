@@ -13,7 +13,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Sequence, Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +36,20 @@ def active_terms(watch_terms: DataFrame) -> DataFrame:
             .distinct())
 
 
-def load_terms(watch_terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> tuple[str, ...]:
-    """The active terms, for use as a literal set in plans.
+Terms = Union[tuple[str, ...], DataFrame]
 
-    The watchlist is a small dimension table; its size is checked before it is
-    brought to the driver, and a list beyond ``max_terms`` is refused.
+
+def load_terms(watch_terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Terms:
+    """The active terms: a literal set when small, else the terms table itself.
+
+    At most ``max_terms + 1`` terms are fetched to check the size. A watchlist
+    within the bound is inlined into plans as a hash set; a larger one stays a
+    DataFrame and is matched with an equi-join, which Spark broadcasts or
+    shuffles according to its measured size.
     """
     rows = active_terms(watch_terms).limit(max_terms + 1).collect()
     if len(rows) > max_terms:
-        raise ValueError(f"watchlist holds more than {max_terms} active terms")
+        return active_terms(watch_terms)
     return tuple(sorted(r["term"] for r in rows))
 
 
@@ -104,22 +109,31 @@ def watchlist_occurrences(posts: DataFrame, terms: Sequence[str],
     creates or removes a space, so upper-casing each token equals splitting
     the upper-cased text.
     """
-    up = F.upper(F.col("_tok"))
-    return (_tokens(posts).where(is_term(up, terms))
-            .select("seq", up.alias("words"), "ts", bucket_end("ts", batch_seconds).alias("date")))
+    toks = _tokens(posts).select("seq", "ts", F.upper(F.col("_tok")).alias("words"))
+    if isinstance(terms, DataFrame):
+        hits = toks.join(terms.select(F.col("term").alias("words")), "words")
+    else:
+        hits = toks.where(is_term(F.col("words"), terms))
+    return hits.select("seq", "words", "ts", bucket_end("ts", batch_seconds).alias("date"))
 
 
 def labelled_occurrences(posts: DataFrame, analytics: Sequence[str] = ALL_ANALYTICS,
-                         terms: Sequence[str] = ()) -> DataFrame:
+                         terms: Terms = ()) -> DataFrame:
     """``(seq, ts, analytic, label)`` for several analytics from one decode.
 
     Each message is exploded once with positions: position 0 holds its
     countable hashtag, position 1 its countable author, and the positions
     after them its text tokens. A token can count twice (as a keyword and as
     a watchlist term), so a second, two-element explode tags it both ways.
-    Rows without a label are dropped.
+    Rows without a label are dropped. A watchlist too large to inline is
+    matched by a join in a second pass over ``posts``.
     """
     want = set(analytics)
+    if "watchlist" in want and isinstance(terms, DataFrame):
+        rest = labelled_occurrences(posts, [a for a in analytics if a != "watchlist"])
+        hits = watchlist_occurrences(posts, terms).select(
+            "seq", "ts", F.lit("watchlist").alias("analytic"), F.col("words").alias("label"))
+        return rest.unionByName(hits)
     none = F.lit(None).cast("string")
     items = F.concat(
         F.array(countable_hashtag() if "hashtags" in want else none),

@@ -14,7 +14,7 @@ Board tables hold ``(<key>, date, <total>)`` plus the ``unit`` partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def _unit(ts: Column, seconds: int) -> Column:
     return F.unix_seconds(bucket_end(ts, seconds))
 
 
-def contributions(job: LaneJob, posts: DataFrame, terms: Sequence[str]) -> DataFrame:
+def contributions(job: LaneJob, posts: DataFrame, terms: K.Terms) -> DataFrame:
     """What one micro-batch of decoded messages adds to the lane's store.
 
     Capped lanes store ``(unit, seq, ts, analytic, label)`` rows: every
@@ -119,7 +119,7 @@ def lane_paths(root: str, job: LaneJob) -> dict[str, str]:
     return paths
 
 
-def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Sequence[str],
+def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Terms,
                        after_write: Callable[[int, str], None] | None = None):
     """The ``foreachBatch`` function of a lane.
 
@@ -150,7 +150,7 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: Sequ
 
 
 def start_lane(spark: SparkSession, feed_stream: DataFrame, job: LaneJob, root: str,
-               terms: Sequence[str] = (), trigger: dict | None = None,
+               terms: K.Terms = (), trigger: dict | None = None,
                after_write: Callable[[int, str], None] | None = None):
     """Start a lane over a feed stream; returns the ``StreamingQuery``.
 
