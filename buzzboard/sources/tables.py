@@ -83,6 +83,33 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_feed_topic(spark: SparkSession, servers: str, topic: str,
+                    starting_offsets: str = "earliest",
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream from a Kafka topic, in the feed's columns.
+
+    ``shard`` is the topic partition and ``pos`` the offset; ``ts`` is the
+    record timestamp and ``msg_key``/``value`` the key and value as text.
+    ``seq`` is ``offset * 1024 + partition``: unique for topics of up to 1,024
+    partitions and in arrival order within each partition. Needs the Kafka
+    connector on the cluster.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
+    return raw.select(
+        (raw["offset"] * 1024 + raw["partition"]).cast("bigint").alias("seq"),
+        raw["partition"].cast("int").alias("shard"),
+        raw["offset"].cast("bigint").alias("pos"),
+        raw["timestamp"].alias("ts"),
+        raw["key"].cast("string").alias("msg_key"),
+        raw["value"].cast("string").alias("value"))
+
+
 def read_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WATCH_TERMS_SCHEMA).parquet(table_path(data_dir, "watch_terms"))
 

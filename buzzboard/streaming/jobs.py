@@ -121,16 +121,27 @@ def slow_lane_consumer(spark: SparkSession, data_dir: str, work_dir: str | None
 # -- intake on a stream -------------------------------------------------------
 
 def run_capped_stream(spark: SparkSession, feed: DataFrame, lane: Lane, root: str,
-                      publish: bool, lateness: str = DEFAULT_LATENESS, trigger=None):
-    """Forward a lane's admitted rows (or its published records) to ``<root>/out``."""
+                      publish: bool, lateness: str = DEFAULT_LATENESS, trigger=None,
+                      topic: tuple[str, str] | None = None):
+    """Forward a lane's admitted rows (or its published records).
+
+    Records go to ``<root>/out`` as Parquet, or, when ``topic`` gives
+    ``(bootstrap servers, topic name)``, to that Kafka topic as keyless
+    values (this needs the Kafka connector on the cluster).
+    """
     admitted = cap_stream(feed, lane.cap_window_seconds, lane.cap, lateness)
     if publish:
         admitted = (admitted.where(parse("value").isNotNull())
                     .select("seq", "ts", ascii_json("value").alias("value"), "window_end"))
-    return (admitted.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start(f"{root}/out"))
+    writer_rows = admitted.select("value") if topic else admitted
+    writer = (writer_rows.writeStream.outputMode("append")
+              .option("checkpointLocation", f"{root}/checkpoint")
+              .trigger(**(trigger or {"availableNow": True})))
+    if topic:
+        servers, name = topic
+        return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", name).start())
+    return writer.format("parquet").start(f"{root}/out")
 
 
 def _capped(spark, data_dir, lane, publish, work_dir, source, max_files) -> DataFrame:
