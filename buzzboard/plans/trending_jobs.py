@@ -204,6 +204,27 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("_peak.n").alias("peak_count"), "total"))
 
 
+def author_share_of_voice(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the share of counted messages sent by the ``k`` busiest names.
+
+    Messages count as for the author board (names of at least three code
+    points, exactly as written, delete key or not). ``top_messages`` is the
+    sum of the ``k`` highest per-name counts of the day (ties by name),
+    ``messages`` all counted messages, ``share`` their ratio. The per-day cut
+    is planned with a partial group limit, so a day with many names never
+    gathers them in one task.
+    """
+    names = K.author_occurrences(_posts(spark, data_dir)).select(
+        utc_day("ts").alias("day"), "user_name")
+    per_name = names.groupBy("day", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_name.groupBy("day").agg(F.sum("n").cast("bigint").alias("messages"))
+    top = (R.ranked(per_name, "user_name", "n", "day", k)
+             .groupBy("day").agg(F.sum("n").cast("bigint").alias("top_messages")))
+    return (top.join(totals, "day")
+               .select("day", "top_messages", "messages",
+                       (F.col("top_messages") / F.col("messages")).alias("share")))
+
+
 def hashtag_risers(spark: SparkSession, data_dir: str,
                    anchor: datetime | str = FEED_HOUR_ANCHOR, k: int = 10) -> DataFrame:
     """The hashtags whose exact count grew most from the prior hour to the last."""
@@ -326,6 +347,16 @@ SELECT hashtag, min(date) AS first_date,
        max(total_hashtag) AS peak_count, CAST(sum(total_hashtag) AS BIGINT) AS total
 FROM hashtag_counts GROUP BY hashtag""")
 
+AUTHOR_SHARE_OF_VOICE_SQL = feed_boards_sql("""
+, per_name AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, user_name, count(*) AS n
+               FROM author_occ GROUP BY ALL),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, user_name) AS r
+             FROM per_name)
+SELECT day, CAST(sum(n) FILTER (WHERE r <= 10) AS BIGINT) AS top_messages,
+       CAST(sum(n) AS BIGINT) AS messages,
+       sum(n) FILTER (WHERE r <= 10) / sum(n) AS share
+FROM ranked GROUP BY day""")
+
 DISTINCT_AUTHORS_PER_DAY_SQL = feed_boards_sql("""
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT user_name) AS est_authors
 FROM author_occ GROUP BY 1""")

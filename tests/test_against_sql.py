@@ -65,6 +65,7 @@ BATCH_CASES = {
     "hashtag_risers": (TJ.hashtag_risers, TJ.HASHTAG_RISERS_SQL),
     "daily_keyword_series": (TJ.daily_keyword_series, TJ.DAILY_KEYWORD_TOP10_SQL),
     "hashtag_first_seen": (TJ.hashtag_first_seen, TJ.HASHTAG_FIRST_SEEN_SQL),
+    "author_share_of_voice": (TJ.author_share_of_voice, TJ.AUTHOR_SHARE_OF_VOICE_SQL),
     "dedup_board_history": (HJ.dedup_board_history, HJ.DISTINCT_STORED_ROWS_SQL),
     "compact_board_tables": (HJ.compact_board_tables, HJ.STORED_ROWS_WITH_DAY_SQL),
     "upsert_leaderboard_batches": (HJ.upsert_leaderboard_batches, HJ.MERGED_HASHTAG_BOARD_SQL),
