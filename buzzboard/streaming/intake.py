@@ -2,7 +2,8 @@
 
 On a stream, "first" means arrival order (``seq``). The state of a window is
 one counter of the rows that arrived so far; every micro-batch sorts the new
-rows of each window by ``seq`` and admits those that still fit. The counter is
+rows of each window by ``seq`` and admits those that still fit. Rows of a
+window whose quota is already used up are only counted, never sorted. The counter is
 kept in Spark's state store, so a restart resumes with each window's count.
 
 A window's state is released by an event-time timeout once the watermark
@@ -17,6 +18,7 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
@@ -31,18 +33,23 @@ def _admit_fn(cap: int, window_seconds: int, lateness_ms: int):
             state.remove()
             return
         seen = int(state.get[0]) if state.exists else 0
-        parts = [f for f in frames if len(f)]
+        room = max(0, cap - seen)
+        arrived, end_ms = 0, None
+        parts = []
+        for frame in frames:
+            if not len(frame):
+                continue
+            arrived += len(frame)
+            end_ms = int(frame["_end_ms"].iloc[0])
+            if room:
+                parts.append(frame)
+        state.update((min(cap, seen + arrived),))
+        if end_ms is not None:
+            state.setTimeoutTimestamp(end_ms + lateness_ms)
         if not parts:
             return
         batch = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-        room = max(0, cap - seen)
-        admitted = batch.iloc[:room]
-        state.update((min(cap, seen + len(batch)),))
-        end = batch["window_end"].iloc[0]
-        end_ms = int(pd.Timestamp(end).value // 1_000_000)
-        state.setTimeoutTimestamp(end_ms + lateness_ms)
-        if len(admitted):
-            yield admitted
+        yield batch.iloc[:room].drop(columns=["_end_ms"])
 
     return admit
 
@@ -61,7 +68,8 @@ def cap_stream(feed: DataFrame, window_seconds: int, cap: int,
                             [StructField("window_end", TimestampType())])
     state_schema = StructType([StructField("arrived", LongType())])
     rows = (feed.withWatermark("ts", lateness)
-                .withColumn("window_end", bucket_end("ts", window_seconds)))
+                .withColumn("window_end", bucket_end("ts", window_seconds))
+                .withColumn("_end_ms", F.unix_millis(F.col("window_end"))))
     fn = _admit_fn(cap, window_seconds, _lateness_ms(lateness))
     return (rows.groupBy("window_end")
                 .applyInPandasWithState(fn, out_schema, state_schema, "append",
