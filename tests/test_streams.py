@@ -139,3 +139,25 @@ def test_decode_stream_resumes_without_loss_or_repeats(spark, sf001, pieces, scr
     _stage(pieces, files[1:], staged)
     got = SJ.decode_feed_stream(spark, sf001, work_dir=root, source=staged, max_files=1)
     _same(got, oracle.duck(sf001), FJ.DECODED_POSTS_SQL)
+
+
+def test_late_message_reopens_its_own_batch(spark, scratch):
+    from buzzboard.sources.tables import FEED_SCHEMA
+    from tests.helpers import at, post
+    # made-up posts: the second file brings a message for the first batch, ten minutes late
+    first = [(1, 0, 1, at(1), None, post("x", "Ann", ["early"])),
+             (2, 0, 2, at(2), None, post("x", "Ann", ["other"])),
+             (3, 0, 3, at(700), None, post("x", "Ann", ["later"]))]
+    second = [(4, 0, 4, at(3), None, post("x", "Ann", ["other"]))]
+    folder = _fresh(scratch, "late-feed")
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(folder, f"part{i}"))
+        time.sleep(0.05)
+    got = SJ.fast_lane_stream(spark, folder, work_dir=_fresh(scratch, "late-lane"),
+                              source=os.path.join(folder, "part*", "*.parquet"), max_files=1)
+    tags = sorted((r["date"], r["label"], r["total"])
+                  for r in got.where("board = 'hashtags'").collect())
+    first_batch, later_batch = at(10).replace(tzinfo=None), at(710).replace(tzinfo=None)
+    assert tags == [(first_batch, "early", 1), (first_batch, "other", 2),
+                    (later_batch, "later", 1)]
