@@ -112,8 +112,9 @@ def replace_units(spark: SparkSession, results: dict[str, DataFrame], units: Seq
     rows of other units are kept, their rows of the given units are replaced
     (a unit with no result rows ends up empty). All merged rows are
     checkpointed together to the reliable checkpoint folder before the
-    overwrites, so no job reads files it is replacing. ``on_written(path)`` is
-    called after each table is written.
+    overwrites, so no job reads files it is replacing. When the touched days
+    hold no rows at all, nothing is written. ``on_written(path)`` is called
+    after each table is written.
     """
     days = [_date_of(d) for d in sorted({u // 86_400 for u in units})]
     merged, names = None, []
@@ -129,6 +130,8 @@ def replace_units(spark: SparkSession, results: dict[str, DataFrame], units: Seq
     if merged is None:
         return
     merged = merged.repartition("day").checkpoint(eager=True)
+    if merged.isEmpty():
+        return
     for i, path in enumerate(results):
         rows = merged.where(F.col("_table") == i).drop("_table").toDF(*names[i])
         sinks.replace_partitions(rows, path, ["day"])

@@ -161,3 +161,23 @@ def test_late_message_reopens_its_own_batch(spark, scratch):
     first_batch, later_batch = at(10).replace(tzinfo=None), at(710).replace(tzinfo=None)
     assert tags == [(first_batch, "early", 1), (first_batch, "other", 2),
                     (later_batch, "later", 1)]
+
+
+def test_lane_writes_nothing_for_batches_without_keys(spark, scratch):
+    import json
+
+    from buzzboard.sources.tables import FEED_SCHEMA
+    from tests.helpers import at
+    # made-up notices and broken bodies: nothing to count on any board
+    values = [json.dumps({"delete": {"status": {"id": 1}}}), "{broken", None,
+              json.dumps({"limit": {"track": 3}})]
+    folder = _fresh(scratch, "no-keys")
+    rows = [(i + 1, 0, i + 1, at(i), None, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "part0"))
+    root = _fresh(scratch, "no-keys-lane")
+    got = SJ.fast_lane_stream(spark, folder, work_dir=root,
+                              source=os.path.join(folder, "part*", "*.parquet"))
+    assert got.count() == 0
+    assert not os.path.exists(os.path.join(root, "hashtags"))
+    assert not os.path.exists(os.path.join(root, "keywords"))
