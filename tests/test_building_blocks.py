@@ -81,3 +81,21 @@ def test_large_watchlists_are_joined_not_inlined(spark):
                       K.labelled_occurrences(posts, ("authors", "watchlist"), t).collect())
 
     assert labels(inline) == labels(joined)
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from pyspark.sql import functions as F
+
+    from buzzboard.operators import boards as B
+    from buzzboard.operators import feed as FD
+    from buzzboard.operators import reports as R
+    from buzzboard.operators.intake import cap_per_interval
+    from buzzboard.operators.ranking import global_row_number
+    empty_feed = spark.createDataFrame([], FEED_SCHEMA)
+    assert FD.late_messages(empty_feed).count() == 0
+    assert cap_per_interval(empty_feed, 600, 5).count() == 0
+    ranked = global_row_number(spark.createDataFrame([], "k string, n long"),
+                               [F.col("n").desc(), F.col("k")], "r")
+    assert ranked.count() == 0
+    board = B.leaderboard(B.HASHTAGS, decode(empty_feed))
+    assert R.report(B.HASHTAGS, board, "2024-01-01 00:00:00").count() == 0
