@@ -186,6 +186,16 @@ def daily_keyword_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.grid_series(rows, "text", "total_text", 86_400, DAY)
 
 
+def daily_hashtag_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every UTC midnight, the top 10 first hashtags of the trailing day.
+
+    Per-batch top 10 first, inclusive one-day range, totals summed; the
+    day-level companion of the hourly hashtag series.
+    """
+    rows = B.leaderboard(B.HASHTAGS, _posts(spark, data_dir))
+    return S.grid_series(rows, "hashtag", "total_hashtag", 86_400, DAY)
+
+
 def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each first hashtag was first counted, and the batch where it peaked.
 
@@ -341,6 +351,8 @@ WHERE last_hour > 0 ORDER BY growth DESC, hashtag LIMIT 10""")
 
 DAILY_KEYWORD_TOP10_SQL = _series_sql("keyword_board", "text", "total_text", "day")
 
+DAILY_HASHTAG_TOP10_SQL = _series_sql("hashtag_board", "hashtag", "total_hashtag", "day")
+
 HASHTAG_FIRST_SEEN_SQL = feed_boards_sql("""
 SELECT hashtag, min(date) AS first_date,
        arg_max(date, total_hashtag * 1e12 - epoch(date)) AS peak_date,

@@ -64,6 +64,7 @@ BATCH_CASES = {
     "daily_watchlist_series": (TJ.daily_watchlist_series, TJ.DAILY_WATCHLIST_TOP10_SQL),
     "hashtag_risers": (TJ.hashtag_risers, TJ.HASHTAG_RISERS_SQL),
     "daily_keyword_series": (TJ.daily_keyword_series, TJ.DAILY_KEYWORD_TOP10_SQL),
+    "daily_hashtag_series": (TJ.daily_hashtag_series, TJ.DAILY_HASHTAG_TOP10_SQL),
     "hashtag_first_seen": (TJ.hashtag_first_seen, TJ.HASHTAG_FIRST_SEEN_SQL),
     "author_share_of_voice": (TJ.author_share_of_voice, TJ.AUTHOR_SHARE_OF_VOICE_SQL),
     "dedup_board_history": (HJ.dedup_board_history, HJ.DISTINCT_STORED_ROWS_SQL),
