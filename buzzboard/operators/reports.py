@@ -85,9 +85,11 @@ def stored_bounds(board: Board, rows: DataFrame, anchor: datetime | str,
                 .select("date", F.when(F.col("_keys") >= k, F.col("_min"))
                         .otherwise(F.lit(0)).cast("bigint").alias("_floor")))
     floors_total = per_date.agg(F.coalesce(F.sum("_floor"), F.lit(0))).scalar()
-    own = (keyed.join(per_date, "date")
+    # A key stored on one date with several counts has that date's floor once.
+    own = (keyed.groupBy(board.key, "date").agg(F.sum(board.total).alias("_stored"))
+                .join(per_date, "date")
                 .groupBy(board.key)
-                .agg(F.sum(board.total).cast("bigint").alias("low_bound"),
+                .agg(F.sum("_stored").cast("bigint").alias("low_bound"),
                      F.sum("_floor").cast("bigint").alias("_own")))
     return own.select(
         board.key, "low_bound",

@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_TRACKED = 10_000
-CANDIDATES = 1_000
 
 
 def approx_top(occurrences: DataFrame, key: str, k: int = 10,
-               max_tracked: int = MAX_TRACKED, candidates: int = CANDIDATES) -> DataFrame:
+               max_tracked: int = MAX_TRACKED) -> DataFrame:
     """Approximate top ``k`` keys with their estimated counts ``est``.
 
-    The sketch returns up to ``candidates`` items; the final order (estimate
+    The sketch returns every item it tracks; the final order (estimate
     descending, key ascending) and the cut to ``k`` are applied to them.
     """
     summary = occurrences.where(F.col(key).isNotNull()).agg(
-        F.expr(f"approx_top_k({key}, {int(candidates)}, {int(max_tracked)})").alias("_top"))
+        F.expr(f"approx_top_k({key}, {int(max_tracked)}, {int(max_tracked)})").alias("_top"))
     items = summary.select(F.explode("_top").alias("_i"))
     return (items.select(F.col("_i.item").alias(key), F.col("_i.count").cast("bigint").alias("est"))
                  .orderBy(F.col("est").desc(), F.col(key).asc()).limit(k))

@@ -16,7 +16,8 @@ from buzzboard.operators.decode import decode
 from buzzboard.plans.report_jobs import stored_board
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
 from buzzboard.sources import sinks
-from buzzboard.sources.tables import read_board, read_feed, read_watch_terms
+from buzzboard.sources.tables import (board_schema, read_board, read_existing, read_feed,
+                                      read_watch_terms)
 from buzzboard.plans.duckdb_sql import (DECODED_FEED_CTE, board_ctes, capped_feed_cte,
                                         occurrence_ctes)
 
@@ -134,6 +135,7 @@ def replace_dates(spark: SparkSession, rows: DataFrame, board: B.Board, table_pa
 
     Day partitions touched by the range are rewritten whole: their rows
     outside the range are kept, their rows inside it replaced by ``rows``.
+    A day that is left without rows is overwritten with an empty file.
     The merged partitions are checkpointed before the overwrite so that the
     job never reads files it is replacing. A rerun writes the same table.
     """
@@ -143,19 +145,19 @@ def replace_dates(spark: SparkSession, rows: DataFrame, board: B.Board, table_pa
         in_range = in_range & (F.col("date") >= ts_lit(lo))
     if hi is not None:
         in_range = in_range & (F.col("date") <= ts_lit(hi))
-    try:
-        existing = read_board(spark, table_path, board.key, board.total) \
-            .withColumn("day", utc_day("date"))
-        existing.limit(1).count()
-    except Exception:
-        existing = None
+    existing = read_existing(spark, table_path, schema=board_schema(board.key, board.total))
     if existing is None:
         sinks.replace_partitions(new, table_path, ["day"])
         return
+    existing = existing.withColumn("day", utc_day("date"))
     days = new.select("day").union(existing.where(in_range).select("day")).distinct()
     kept = existing.where(~in_range).join(days, "day", "left_semi")
     merged = kept.unionByName(new.select(*kept.columns)).checkpoint(eager=True)
+    emptied = days.join(merged.select("day").distinct(), "day", "left_anti").collect()
     sinks.replace_partitions(merged, table_path, ["day"])
+    for row in emptied:
+        merged.drop("day").limit(0).write.mode("overwrite").parquet(
+            f"{table_path.rstrip('/')}/day={row['day'].isoformat()}")
 
 
 def write_backfill(spark: SparkSession, rows: DataFrame, boards: tuple[B.Board, ...],

@@ -161,8 +161,10 @@ def _bounds_sql(table: str, key: str, total: str, lo: str, hi: str) -> str:
 WITH r AS (SELECT DISTINCT * FROM {table} WHERE date BETWEEN {lo} AND {hi}),
      floors AS (SELECT date, CASE WHEN count(DISTINCT {key}) >= 10 THEN min({total})
                                   ELSE 0 END AS fl FROM r GROUP BY date),
-     own AS (SELECT {key}, sum({total}) AS low_bound, sum(fl) AS own_fl
-             FROM r JOIN floors USING (date) WHERE {key} IS NOT NULL GROUP BY {key})
+     kept AS (SELECT {key}, date, sum({total}) AS stored FROM r
+              WHERE {key} IS NOT NULL GROUP BY {key}, date),
+     own AS (SELECT {key}, sum(stored) AS low_bound, sum(fl) AS own_fl
+             FROM kept JOIN floors USING (date) GROUP BY {key})
 SELECT {key}, CAST(low_bound AS BIGINT) AS low_bound,
        CAST(low_bound + (SELECT coalesce(sum(fl), 0) FROM floors) - own_fl AS BIGINT)
          AS high_bound

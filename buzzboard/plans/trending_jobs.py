@@ -56,27 +56,31 @@ def trailing_from_feed(spark: SparkSession, data_dir: str, board: B.Board,
 
 
 def hashtags_trailing_hour(spark: SparkSession, data_dir: str,
-                           anchor: datetime | str = FEED_HOUR_ANCHOR) -> DataFrame:
+                           anchor: datetime | str = FEED_HOUR_ANCHOR,
+                           export_path: str | None = None) -> DataFrame:
     """Top 10 hashtags in the hour up to ``anchor``, as lane plus report give it."""
-    return trailing_from_feed(spark, data_dir, B.HASHTAGS, anchor)
+    return trailing_from_feed(spark, data_dir, B.HASHTAGS, anchor, export_path)
 
 
 def keywords_trailing_hour(spark: SparkSession, data_dir: str,
-                           anchor: datetime | str = FEED_HOUR_ANCHOR) -> DataFrame:
+                           anchor: datetime | str = FEED_HOUR_ANCHOR,
+                           export_path: str | None = None) -> DataFrame:
     """Top 10 keywords in the hour up to ``anchor``, as lane plus report give it."""
-    return trailing_from_feed(spark, data_dir, B.KEYWORDS, anchor)
+    return trailing_from_feed(spark, data_dir, B.KEYWORDS, anchor, export_path)
 
 
 def authors_trailing_day(spark: SparkSession, data_dir: str,
-                         anchor: datetime | str = FEED_DAY_ANCHOR) -> DataFrame:
+                         anchor: datetime | str = FEED_DAY_ANCHOR,
+                         export_path: str | None = None) -> DataFrame:
     """Top 10 display names in the day up to ``anchor``, as lane plus report give it."""
-    return trailing_from_feed(spark, data_dir, B.AUTHORS, anchor)
+    return trailing_from_feed(spark, data_dir, B.AUTHORS, anchor, export_path)
 
 
 def watchlist_trailing_day(spark: SparkSession, data_dir: str,
-                           anchor: datetime | str = FEED_DAY_ANCHOR) -> DataFrame:
+                           anchor: datetime | str = FEED_DAY_ANCHOR,
+                           export_path: str | None = None) -> DataFrame:
     """Watchlist totals in the day up to ``anchor``, each batch stored once."""
-    return trailing_from_feed(spark, data_dir, B.WATCHLIST, anchor)
+    return trailing_from_feed(spark, data_dir, B.WATCHLIST, anchor, export_path)
 
 
 def exact_in_range(spark: SparkSession, data_dir: str, board: B.Board,

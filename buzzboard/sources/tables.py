@@ -6,6 +6,7 @@ folder. Schemas are declared, never inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -124,6 +125,24 @@ def read_board(spark: SparkSession, path: str, key: str, total: str) -> DataFram
     return spark.read.schema(board_schema(key, total)).parquet(path)
 
 
+def read_existing(spark: SparkSession, *paths: str, schema: StructType | str | None = None,
+                  base: str | None = None) -> DataFrame | None:
+    """The Parquet data at ``paths``, or None where there is none yet.
+
+    Only a missing path or a folder without data files counts as "none yet"; any other
+    failure to read is raised, so that a caller never takes stored rows for absent.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
+    try:
+        return reader.parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, when set."""
     for getter in (lambda: spark.conf.get("spark.checkpoint.dir", None),

@@ -6,10 +6,8 @@ rows of each window by ``seq`` and admits those that still fit. Rows of a
 window whose quota is already used up are only counted, never sorted. The counter is
 kept in Spark's state store, so a restart resumes with each window's count.
 
-A window's state is released by an event-time timeout once the watermark
-passes its end plus the allowed lateness; rows later than that are dropped by
-the engine, which is what bounds the state. The allowed lateness is a
-parameter (one day by default), far beyond the lateness seen in the feed.
+The counters are kept for good, one number per window: a late row, however late, still finds
+how many rows its window has admitted, and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -18,60 +16,35 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from buzzboard.functions.time import bucket_end
 
-DEFAULT_LATENESS = "1 day"
 
-
-def _admit_fn(cap: int, window_seconds: int, lateness_ms: int):
+def _admit_fn(cap: int):
     def admit(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         seen = int(state.get[0]) if state.exists else 0
         room = max(0, cap - seen)
-        arrived, end_ms = 0, None
-        parts = []
+        arrived, parts = 0, []
         for frame in frames:
-            if not len(frame):
-                continue
             arrived += len(frame)
-            end_ms = int(frame["_end_ms"].iloc[0])
-            if room:
+            if room and len(frame):
                 parts.append(frame)
         state.update((min(cap, seen + arrived),))
-        if end_ms is not None:
-            state.setTimeoutTimestamp(end_ms + lateness_ms)
-        if not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-        yield batch.iloc[:room].drop(columns=["_end_ms"])
+        if parts:
+            batch = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
+            yield batch.iloc[:room]
 
     return admit
 
 
-def _lateness_ms(lateness: str) -> int:
-    number, unit = lateness.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
-             "hours": 3600, "day": 86_400, "days": 86_400}[unit]
-    return int(float(number) * scale * 1000)
-
-
-def cap_stream(feed: DataFrame, window_seconds: int, cap: int,
-               lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def cap_stream(feed: DataFrame, window_seconds: int, cap: int) -> DataFrame:
     """Admitted rows of a feed stream, with ``window_end``, in arrival order."""
     out_schema = StructType(list(feed.schema.fields) +
                             [StructField("window_end", TimestampType())])
     state_schema = StructType([StructField("arrived", LongType())])
-    rows = (feed.withWatermark("ts", lateness)
-                .withColumn("window_end", bucket_end("ts", window_seconds))
-                .withColumn("_end_ms", F.unix_millis(F.col("window_end"))))
-    fn = _admit_fn(cap, window_seconds, _lateness_ms(lateness))
+    rows = feed.withColumn("window_end", bucket_end("ts", window_seconds))
     return (rows.groupBy("window_end")
-                .applyInPandasWithState(fn, out_schema, state_schema, "append",
-                                        GroupStateTimeout.EventTimeTimeout))
-
+                .applyInPandasWithState(_admit_fn(cap), out_schema, state_schema, "append",
+                                        GroupStateTimeout.NoTimeout))

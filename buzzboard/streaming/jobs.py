@@ -20,10 +20,10 @@ from buzzboard.operators import keys as K
 from buzzboard.operators.decode import decode, typed_posts
 from buzzboard.operators.reports import ranked
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
-from buzzboard.sources.tables import read_feed_stream, read_watch_terms
+from buzzboard.sources.tables import read_existing, read_feed_stream, read_watch_terms
 from buzzboard.streaming import lanes as L
 from buzzboard.streaming import views as V
-from buzzboard.streaming.intake import DEFAULT_LATENESS, cap_stream
+from buzzboard.streaming.intake import cap_stream
 from buzzboard.plans.duckdb_sql import capped_feed_cte, feed_boards_sql
 
 
@@ -121,15 +121,14 @@ def slow_lane_consumer(spark: SparkSession, data_dir: str, work_dir: str | None
 # -- intake on a stream -------------------------------------------------------
 
 def run_capped_stream(spark: SparkSession, feed: DataFrame, lane: Lane, root: str,
-                      publish: bool, lateness: str = DEFAULT_LATENESS, trigger=None,
-                      topic: tuple[str, str] | None = None):
+                      publish: bool, trigger=None, topic: tuple[str, str] | None = None):
     """Forward a lane's admitted rows (or its published records).
 
     Records go to ``<root>/out`` as Parquet, or, when ``topic`` gives
     ``(bootstrap servers, topic name)``, to that Kafka topic as keyless
     values (this needs the Kafka connector on the cluster).
     """
-    admitted = cap_stream(feed, lane.cap_window_seconds, lane.cap, lateness)
+    admitted = cap_stream(feed, lane.cap_window_seconds, lane.cap)
     if publish:
         admitted = (admitted.where(parse("value").isNotNull())
                     .select("seq", "ts", ascii_json("value").alias("value"), "window_end"))
@@ -284,12 +283,8 @@ def hourly_hashtags_stream(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-        df.limit(1).count()
-        return df
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = read_existing(spark, path)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 # Reference SQL (DuckDB) of the final tables of the streams above, used by the tests.

@@ -25,7 +25,7 @@ from buzzboard.operators import keys as K
 from buzzboard.operators.decode import decode
 from buzzboard.operators.intake import cap_per_interval
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
-from buzzboard.sources.tables import read_board
+from buzzboard.sources.tables import board_schema, read_existing
 from buzzboard.streaming import views as V
 
 
@@ -167,11 +167,10 @@ def read_lane(spark: SparkSession, job: LaneJob, root: str) -> DataFrame:
     paths = lane_paths(root, job)
     out = None
     for b in job.boards:
-        try:
-            rows = read_board(spark, paths[b.name], b.key, b.total)
-            rows.limit(1).count()
-        except Exception:
-            rows = spark.createDataFrame([], f"{b.key} string, date timestamp, {b.total} bigint")
+        schema = board_schema(b.key, b.total)
+        rows = read_existing(spark, paths[b.name], schema=schema)
+        if rows is None:
+            rows = spark.createDataFrame([], schema)
         part = B.as_labelled(b, rows)
         out = part if out is None else out.unionByName(part)
     return out

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzboard.sources import sinks
-from buzzboard.sources.tables import checkpoint_root
+from buzzboard.sources.tables import checkpoint_root, read_existing
 
 
 def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
@@ -62,21 +62,14 @@ def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> N
     """
     rows = (contrib.withColumn("day", _day(F.col("unit")))
                    .withColumn("batch_id", F.lit(int(batch_id)))
-                   .repartition("day").sortWithinPartitions("unit"))
+                   .hint("rebalance", "day").sortWithinPartitions("unit"))
     sinks.replace_partitions(rows, store_path, ["day", "batch_id"])
 
 
 def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:
     """Folders of the given day partitions that exist."""
-    out = []
-    for d in days:
-        path = f"{table.rstrip('/')}/day={d.isoformat()}"
-        try:
-            spark.read.option("basePath", table).parquet(path)
-            out.append(path)
-        except Exception:
-            continue
-    return out
+    folders = [f"{table.rstrip('/')}/day={d.isoformat()}" for d in days]
+    return [f for f in folders if read_existing(spark, f, base=table) is not None]
 
 
 def _read_days(spark: SparkSession, table: str, days: Sequence[date]) -> DataFrame | None:
