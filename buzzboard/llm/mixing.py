@@ -74,7 +74,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     ``last_key`` are taken once more, and those at it by the share ``last_share``.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rate = F.col("target") / F.col("source_size")
+    rate = F.try_divide("target", "source_size")
     plan = stored(source_targets(sources, weights, max_epochs)
                   .withColumn("whole", F.coalesce(F.floor(rate + F.lit(1e-9)), F.lit(0)))
                   .withColumn("_extra", F.greatest(F.lit(0.0), F.col("target")
@@ -99,7 +99,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                 .where((F.col("_to") > F.col("_extra"))
                        & (F.col("_to") - F.col("_size") <= F.col("_extra")) & (F.col("_size") > 0))
                 .select("_source", F.col("_key").alias("last_key"),
-                        ((F.col("_extra") - F.col("_to") + F.col("_size")) / F.col("_size"))
+                        F.try_divide(F.col("_extra") - F.col("_to") + F.col("_size"), "_size")
                         .alias("last_share")))
     return stored(plan.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
                       .select("source", "source_size", "target", "whole", "last_key",
