@@ -15,7 +15,7 @@ from buzzboard.sources.tables import checkpoint_root
 
 def shared_folder(spark: SparkSession, name: str = "run") -> str:
     """A new path under ``spark.checkpoint.dir``, or under the warehouse when it is unset."""
-    root = checkpoint_root(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    root = checkpoint_root(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
