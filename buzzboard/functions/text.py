@@ -39,4 +39,4 @@ def is_keyword(token: Column, prefixes: Iterable[str] = STOP_PREFIXES,
 
 def clean_term(term: Column) -> Column:
     """A watchlist term as matched: white space trimmed at both ends, upper case."""
-    return F.upper(F.regexp_replace(term, r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(term, r"(?U)^\s+|\s+$", ""))

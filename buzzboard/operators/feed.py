@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzboard.functions.json import ascii_json
+from buzzboard.functions import json as J
 from buzzboard.functions.time import bucket_end
 from buzzboard.operators.decode import decode, rows_where
 from buzzboard.settings import FAST_LANE
+from buzzboard.sources.scratch import stored
 
 # A broadcast side is accepted only below this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -44,6 +45,18 @@ def dedup_posts(feed: DataFrame) -> DataFrame:
     return first_by_seq(posts, ["post_id"], ["seq", "ts", "post_id", "value"])
 
 
+def purge_deleted(feed: DataFrame) -> DataFrame:
+    """The feed without posts that a delete notice names, whenever either arrived."""
+    doc = F.col("_doc")
+    ids = F.explode(F.array(F.struct(
+        F.when(J.is_object("value", doc), J.integer_at(doc, "$.id")).alias("own"),
+        F.when(J.is_object("value", doc), J.integer_at(doc, "$.delete.status.id")).alias("named"))))
+    read = feed.withColumn("_doc", J.parse("value")).select(*feed.columns, ids.alias("_ids"))
+    named = stored(read.select(F.col("_ids.named").alias("_named"))
+                       .where(F.col("_named").isNotNull()).distinct(), "deleted")
+    return read.join(named, F.col("_ids.own") == F.col("_named"), "left_anti").select(*feed.columns)
+
+
 def batch_stats(feed: DataFrame, batch_seconds: int = FAST_LANE.batch_seconds) -> DataFrame:
     """Per batch: messages, posts, delete notices, corrupt and other messages."""
     d = decode(feed).select(
@@ -100,4 +113,4 @@ def late_messages(feed: DataFrame, lateness_seconds: float = 10.0,
 def published_records(feed: DataFrame) -> DataFrame:
     """Messages that parse as JSON, re-encoded as ASCII-only JSON records."""
     d = rows_where(decode(feed), F.col("is_json"))
-    return d.select("seq", "ts", ascii_json("value").alias("value"))
+    return d.select("seq", "ts", J.ascii_json("value").alias("value"))

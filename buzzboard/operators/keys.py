@@ -6,9 +6,8 @@
 - authors: the display name ``user.name`` of at least three code points;
 - watchlist: every token of the upper-cased text equal to an active term.
 
-Tokens are produced by ``explode`` and filtered afterwards, and watchlist
-terms are a literal set: no lambda functions, so every step stays inside
-whole-stage code generation.
+Tokens are produced by ``explode`` and filtered or joined afterwards: no lambda
+functions, so every step stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -21,9 +20,7 @@ from pyspark.sql import functions as F
 from buzzboard.functions.text import clean_term, is_keyword, long_enough, split_spaces
 from buzzboard.functions.time import bucket_end
 from buzzboard.settings import FAST_LANE, SLOW_LANE
-
-# Upper bound on watchlist terms inlined into plans as a literal set.
-MAX_INLINE_TERMS = 10_000
+from buzzboard.sources.scratch import stored
 
 ALL_ANALYTICS = ("hashtags", "keywords", "authors", "watchlist")
 
@@ -39,18 +36,9 @@ def active_terms(watch_terms: DataFrame) -> DataFrame:
 Terms = Union[tuple[str, ...], DataFrame]
 
 
-def load_terms(watch_terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Terms:
-    """The active terms: a literal set when small, else the terms table itself.
-
-    At most ``max_terms + 1`` terms are fetched to check the size. A watchlist
-    within the bound is inlined into plans as a hash set; a larger one stays a
-    DataFrame and is matched with an equi-join, which Spark broadcasts or
-    shuffles according to its measured size.
-    """
-    rows = active_terms(watch_terms).limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        return active_terms(watch_terms)
-    return tuple(sorted(r["term"] for r in rows))
+def load_terms(watch_terms: DataFrame) -> Terms:
+    """The active terms, stored once so that Spark joins them by their measured size."""
+    return stored(active_terms(watch_terms), "terms")
 
 
 def is_term(token: Column, terms: Sequence[str]) -> Column:
@@ -82,6 +70,13 @@ def first_hashtags(posts: DataFrame, batch_seconds: int = FAST_LANE.batch_second
                  .select("seq", "hashtag", "ts", bucket_end("ts", batch_seconds).alias("date")))
 
 
+def tagged_posts(posts: DataFrame) -> DataFrame:
+    """``first_hashtags`` with the display name of each post's author."""
+    return (posts.select("seq", "ts", "user_name", _each(countable_hashtag()).alias("hashtag"))
+                 .select("seq", "hashtag", "ts", "user_name",
+                         bucket_end("ts", FAST_LANE.batch_seconds).alias("date")))
+
+
 def _tokens(posts: DataFrame) -> DataFrame:
     return posts.select("seq", "ts", F.explode(split_spaces(F.col("text"))).alias("_tok"))
 
@@ -125,15 +120,10 @@ def labelled_occurrences(posts: DataFrame, analytics: Sequence[str] = ALL_ANALYT
     countable hashtag, position 1 its countable author, and the positions
     after them its text tokens. A token can count twice (as a keyword and as
     a watchlist term), so a second, two-element explode tags it both ways.
-    Rows without a label are dropped. A watchlist too large to inline is
-    matched by a join in a second pass over ``posts``.
+    Rows without a label are dropped. Watchlist terms given as a table are
+    joined to the same tokens.
     """
     want = set(analytics)
-    if "watchlist" in want and isinstance(terms, DataFrame):
-        rest = labelled_occurrences(posts, [a for a in analytics if a != "watchlist"])
-        hits = watchlist_occurrences(posts, terms).select(
-            "seq", "ts", F.lit("watchlist").alias("analytic"), F.col("words").alias("label"))
-        return rest.unionByName(hits)
     none = F.lit(None).cast("string")
     items = F.concat(
         F.array(countable_hashtag() if "hashtags" in want else none),
@@ -141,14 +131,20 @@ def labelled_occurrences(posts: DataFrame, analytics: Sequence[str] = ALL_ANALYT
         F.coalesce(split_spaces(F.col("text")), F.array().cast("array<string>")))
     exploded = posts.select("seq", "ts", F.posexplode(items).alias("_pos", "_item"))
     pos, item = F.col("_pos"), F.col("_item")
+    hit = F.upper(item)
+    if "watchlist" in want:
+        if isinstance(terms, DataFrame):
+            exploded = exploded.join(terms.select(F.col("term").alias("_term")),
+                                     F.upper(item) == F.col("_term"), "left")
+            hit = F.col("_term")
+        else:
+            hit = F.when(is_term(hit, terms), hit)
     token_kinds = []
     if "keywords" in want:
         token_kinds.append(F.struct(F.lit("keywords").alias("a"),
                                     F.when(is_keyword(item), item).alias("l")))
     if "watchlist" in want:
-        up = F.upper(item)
-        token_kinds.append(F.struct(F.lit("watchlist").alias("a"),
-                                    F.when(is_term(up, terms), up).alias("l")))
+        token_kinds.append(F.struct(F.lit("watchlist").alias("a"), hit.alias("l")))
     single = F.array(F.struct(
         F.when(pos == 0, F.lit("hashtags")).otherwise(F.lit("authors")).alias("a"),
         item.alias("l")))

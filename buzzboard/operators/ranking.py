@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzboard.sources.tables import checkpoint_root
+from buzzboard.sources.scratch import stored
 
 _LOCAL_BITS = 33
 
@@ -25,14 +25,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
 
     ``monotonically_increasing_id`` holds the range number in its upper bits
     and the position inside the range in its lower 33 bits. The numbered rows
-    are checkpointed (when a checkpoint folder is configured) so that the
-    range counts and the rows come from one evaluation.
+    are stored so that the range counts and the rows come from one evaluation.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    if checkpoint_root(df.sparkSession):
-        ided = ided.checkpoint(eager=True)
+    ided = stored(ranged.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
     sizes = ided.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

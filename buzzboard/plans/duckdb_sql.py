@@ -68,7 +68,7 @@ def occurrence_ctes(fast: int = 10, slow: int = 240, source: str = "posts") -> s
     """CTEs ``hashtag_occ``, ``keyword_occ``, ``author_occ``, ``watch_occ`` over ``source``."""
     return f"""
 terms AS (
-  SELECT DISTINCT upper(regexp_replace(term, '^\\s+|\\s+$', '', 'g')) AS term
+  SELECT DISTINCT upper(regexp_replace(term, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS term
   FROM watch_terms WHERE active
 ),
 hashtag_occ AS (

@@ -60,6 +60,16 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.late_messages(read_feed(spark, data_dir))
 
 
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without the posts that delete notices name."""
+    return FD.purge_deleted(read_feed(spark, data_dir))
+
+
+def write_purged_feed(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the purged feed as a table of its own."""
+    sinks.overwrite_table(purge_deleted_posts(spark, data_dir), out_path)
+
+
 def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON messages re-encoded as keyless ASCII-only records."""
     return FD.published_records(read_feed(spark, data_dir))
@@ -130,6 +140,14 @@ FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDIN
       FROM feed_messages)
 WHERE (epoch_us(max_seen) - epoch_us(ts)) / 1e6 > 10"""
 
+FEED_WITHOUT_DELETED_POSTS_SQL = f"""WITH {DECODED_FEED_CTE},
+named AS (
+  SELECT CASE WHEN is_obj AND json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(value, '$.delete.status.id') AS BIGINT) END AS id
+  FROM decoded)
+SELECT seq, shard, pos, ts, msg_key, value FROM posts
+WHERE post_id IS NULL OR post_id NOT IN (SELECT id FROM named WHERE id IS NOT NULL)"""
+
 POST_TOKENS_SQL = f"""WITH {DECODED_FEED_CTE},
 _split AS (SELECT seq, string_split(text, ' ') AS toks FROM posts WHERE text IS NOT NULL)
 SELECT seq, CAST(unnest(range(len(toks))) AS INTEGER) AS token_pos,

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzboard.functions.time import micros, ts_lit, utc_day
+from buzzboard.functions.time import bucket_end, micros, ts_lit, utc_day
 from buzzboard.operators import boards as B
 from buzzboard.operators import history as H
 from buzzboard.operators import intake as I
 from buzzboard.operators import keys as K
 from buzzboard.operators.decode import decode
 from buzzboard.plans.report_jobs import stored_board
-from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
+from buzzboard.settings import BOARD_TOP_K, FAST_LANE, SLOW_LANE, Lane
 from buzzboard.sources import sinks
 from buzzboard.sources.tables import (board_schema, read_board, read_existing, read_feed,
                                       read_watch_terms)
@@ -85,10 +85,13 @@ def lane_rows(feed: DataFrame, lane: Lane, boards: tuple[B.Board, ...], terms=No
     """
     if lo is not None or hi is not None:
         feed = feed.where(whole_windows(lane, lo, hi))
-    admitted = I.cap_lane(feed, lane)
-    posts = decode(admitted.drop("window_end"))
-    parts = [B.as_labelled(b, B.leaderboard(b, posts, terms)) for b in boards]
-    rows = _union(parts)
+    posts = decode(I.admitted_in_one_pass(feed, lane))
+    occurrences = K.labelled_occurrences(posts, tuple(b.name for b in boards), terms or ())
+    counts = (occurrences.groupBy(F.col("analytic").alias("board"),
+                                  bucket_end("ts", lane.batch_seconds).alias("date"), "label")
+                         .agg(F.count(F.lit(1)).alias("total")))
+    rows = (counts.withColumn("_rank", B.rank_within(["board", "date"], "label", "total"))
+                  .where(F.col("_rank") <= BOARD_TOP_K).drop("_rank"))
     if lo is not None:
         rows = rows.where(F.col("date") >= ts_lit(lo))
     if hi is not None:

@@ -1,50 +1,49 @@
 """The intake cap on a stream: admit each window's first N arrivals.
 
-On a stream, "first" means arrival order (``seq``). The state of a window is
-one counter of the rows that arrived so far; every micro-batch sorts the new
-rows of each window by ``seq`` and admits those that still fit. Rows of a
-window whose quota is already used up are only counted, never sorted. The counter is
-kept in Spark's state store, so a restart resumes with each window's count.
-
-The counters are kept for good, one number per window: a late row, however late, still finds
-how many rows its window has admitted, and nothing is dropped for lateness.
+On a stream, "first" means arrival order (``seq``). Every micro-batch adds up, per window,
+how many rows arrived before it, and admits the rows that still fit. A window's rows are never
+gathered in one task: counts of short ``seq`` ranges tell where the quota runs out, and
+only that range is ordered.
+
+The counts are kept for good, one small row per window and micro-batch: a late row, however late,
+still finds how many rows its window has admitted, and nothing is dropped for lateness. A
+micro-batch that is repeated after a failure replaces its own output and counts.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzboard.functions.time import bucket_end
-
-
-def _admit_fn(cap: int):
-    def admit(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = int(state.get[0]) if state.exists else 0
-        room = max(0, cap - seen)
-        arrived, parts = 0, []
-        for frame in frames:
-            arrived += len(frame)
-            if room and len(frame):
-                parts.append(frame)
-        state.update((min(cap, seen + arrived),))
-        if parts:
-            batch = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-            yield batch.iloc[:room]
-
-    return admit
-
-
-def cap_stream(feed: DataFrame, window_seconds: int, cap: int) -> DataFrame:
-    """Admitted rows of a feed stream, with ``window_end``, in arrival order."""
-    out_schema = StructType(list(feed.schema.fields) +
-                            [StructField("window_end", TimestampType())])
-    state_schema = StructType([StructField("arrived", LongType())])
-    rows = feed.withColumn("window_end", bucket_end("ts", window_seconds))
-    return (rows.groupBy("window_end")
-                .applyInPandasWithState(_admit_fn(cap), out_schema, state_schema, "append",
-                                        GroupStateTimeout.NoTimeout))
+from buzzboard.operators.intake import first_of_windows
+from buzzboard.streaming import views as V
+
+#: Numbers in a ``seq`` range; the one range of a window where its quota ends is ordered.
+SEQ_RANGE = 1 << 16
+
+
+def cap_handler(spark: SparkSession, window_seconds: int, cap: int, counts_path: str,
+                write: Callable[[DataFrame, int], None]):
+    """The ``foreachBatch`` function that hands each micro-batch's admitted rows to ``write``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("window_end", bucket_end("ts", window_seconds)).persist()
+        unit = F.unix_seconds("window_end")
+        try:
+            windows = V.touched_units(rows, unit)
+            if not windows:
+                return
+            earlier = V.read_units(spark, counts_path, windows, before_batch=batch_id)
+            taken = None if earlier is None else earlier.groupBy(
+                F.timestamp_seconds("unit").alias("window_end")).agg(F.sum("n").alias("taken"))
+            ranges = F.floor(F.col("seq") / F.lit(SEQ_RANGE))
+            write(first_of_windows(rows, cap, ranges, ("seq",), taken, len(windows)), batch_id)
+            V.store_contributions(rows.groupBy(unit.alias("unit")).agg(
+                F.count(F.lit(1)).alias("n")).where("unit IS NOT NULL"), batch_id, counts_path)
+        finally:
+            rows.unpersist()
+
+    return process

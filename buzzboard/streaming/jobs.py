@@ -20,10 +20,12 @@ from buzzboard.operators import keys as K
 from buzzboard.operators.decode import decode, typed_posts
 from buzzboard.operators.reports import ranked
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
+from buzzboard.sources import sinks
 from buzzboard.sources.tables import read_existing, read_feed_stream, read_watch_terms
 from buzzboard.streaming import lanes as L
 from buzzboard.streaming import views as V
-from buzzboard.streaming.intake import cap_stream
+from buzzboard.streaming.intake import cap_handler
+from buzzboard.plans.feed_jobs import publish_to_topic
 from buzzboard.plans.duckdb_sql import capped_feed_cte, feed_boards_sql
 
 
@@ -128,26 +130,32 @@ def run_capped_stream(spark: SparkSession, feed: DataFrame, lane: Lane, root: st
     ``(bootstrap servers, topic name)``, to that Kafka topic as keyless
     values (this needs the Kafka connector on the cluster).
     """
-    admitted = cap_stream(feed, lane.cap_window_seconds, lane.cap)
-    if publish:
-        admitted = (admitted.where(parse("value").isNotNull())
-                    .select("seq", "ts", ascii_json("value").alias("value"), "window_end"))
-    writer_rows = admitted.select("value") if topic else admitted
-    writer = (writer_rows.writeStream.outputMode("append")
-              .option("checkpointLocation", f"{root}/checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    if topic:
-        servers, name = topic
-        return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
-                .option("topic", name).start())
-    return writer.format("parquet").start(f"{root}/out")
+    def write(admitted: DataFrame, batch_id: int) -> None:
+        if publish:
+            admitted = (admitted.where(parse("value").isNotNull())
+                        .select("seq", "ts", ascii_json("value").alias("value"), "window_end"))
+        if topic:
+            publish_to_topic(admitted, *topic)
+        else:
+            sinks.replace_partitions(admitted.withColumn("batch_id", F.lit(batch_id)),
+                                     f"{root}/out", ["batch_id"])
+
+    handler = cap_handler(spark, lane.cap_window_seconds, lane.cap, f"{root}/counts", write)
+    return V.run_view(feed, handler, f"{root}/checkpoint", trigger)
+
+
+def read_admitted(spark: SparkSession, root: str, publish: bool = False) -> DataFrame:
+    """What ``run_capped_stream`` has written under ``root`` so far."""
+    columns = ("seq bigint, ts timestamp, value string" if publish else
+               "seq bigint, shard int, pos bigint, ts timestamp, msg_key string, value string")
+    return _read_or_empty(spark, f"{root}/out", f"{columns}, window_end timestamp").drop("batch_id")
 
 
 def _capped(spark, data_dir, lane, publish, work_dir, source, max_files) -> DataFrame:
     root = work_dir or V.work_folder(spark, f"{lane.name}-{'producer' if publish else 'cap'}")
     _await(run_capped_stream(spark, _feed_stream(spark, data_dir, source, max_files), lane,
                              root, publish))
-    return spark.read.parquet(f"{root}/out")
+    return read_admitted(spark, root, publish)
 
 
 def cap_fast_lane_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,

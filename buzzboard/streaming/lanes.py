@@ -5,6 +5,8 @@ leaderboard tables (hashtags and keywords on the fast lane, authors and the
 watchlist on the slow lane). With an intake cap, a unit is one cap window and
 the store keeps one row per message (``seq, ts`` and its labels), because the
 cap decides which messages count by ``(ts, seq)`` order over the whole window.
+Once a window is full, the place of its last admitted message is kept, and messages
+behind it are neither stored nor read again.
 Without a cap (a consumer of an already-capped topic), the store keeps
 per-batch partial counts, which are additive.
 
@@ -23,7 +25,7 @@ from buzzboard.functions.time import bucket_end
 from buzzboard.operators import boards as B
 from buzzboard.operators import keys as K
 from buzzboard.operators.decode import decode
-from buzzboard.operators.intake import cap_per_interval
+from buzzboard.operators.intake import last_admitted
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
 from buzzboard.sources.tables import board_schema, read_existing
 from buzzboard.streaming import views as V
@@ -78,30 +80,39 @@ def contributions(job: LaneJob, posts: DataFrame, terms: K.Terms) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")))
 
 
-def unit_counts(job: LaneJob, stored: DataFrame, n_units: int | None = None) -> DataFrame:
-    """Exact counts per ``(unit, analytic, date, label)`` from the stored units.
+def up_to_cuts(rows: DataFrame, cuts: DataFrame | None) -> DataFrame:
+    """``rows`` without messages behind the last one that their full window admits.
 
-    With a cap, the messages offered per unit are counted first (one small
-    aggregate); only units that offered more than the cap go through the
-    cap's ordering, every other unit admits all its messages.
-    ``n_units`` bounds the number of cap windows read, when the caller knows it.
+    A message behind ``cap`` others of its window can never be admitted later, so it need not
+    be stored or read again.
     """
+    if cuts is None:
+        return rows
+    first = cuts.groupBy("unit").agg(F.min("last").alias("_last"))
+    behind = F.struct("ts", "seq") > F.col("_last")
+    return rows.join(first, "unit", "left").where(~F.coalesce(behind, F.lit(False))).drop("_last")
+
+
+def full_windows(job: LaneJob, kept: DataFrame) -> DataFrame | None:
+    """``(unit, last)`` of the stored units that offer more messages than the cap."""
+    messages = kept.where(F.col("analytic").isNull()).select("unit", "seq", "ts")
+    offered = messages.groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
+    over = [r["unit"] for r in offered.where(F.col("n") > job.cap).collect()]
+    if not over:
+        return None
+    last = last_admitted(messages.where(F.col("unit").isin(over)), job.unit_seconds, job.cap,
+                         len(over))
+    return last.select(F.unix_seconds("window_end").alias("unit"), "last")
+
+
+def unit_counts(job: LaneJob, kept: DataFrame) -> DataFrame:
+    """Exact counts per ``(unit, analytic, date, label)`` from what the cap left of the store."""
     if job.cap is None:
-        return stored.groupBy("unit", "analytic", "date", "label").agg(F.sum("n").alias("n"))
-    messages = stored.where(F.col("analytic").isNull()).select("unit", "seq", "ts")
-    offered = messages.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).collect()
-    over = [r["unit"] for r in offered if r["n"] > job.cap]
-    occ = stored.where(F.col("analytic").isNotNull())
-    if over:
-        capped = messages.where(F.col("unit").isin(over)).select("seq", "ts")
-        admitted = cap_per_interval(capped, job.unit_seconds, job.cap,
-                                    max_windows=len(over)).select("seq")
-        occ = (occ.where(~F.col("unit").isin(over))
-                  .unionByName(occ.where(F.col("unit").isin(over))
-                                  .join(admitted, "seq", "left_semi")))
-    return (occ.groupBy("unit", "analytic", bucket_end("ts", job.batch_seconds).alias("date"),
-                        "label")
-               .agg(F.count(F.lit(1)).alias("n")))
+        return kept.groupBy("unit", "analytic", "date", "label").agg(F.sum("n").alias("n"))
+    return (kept.where(F.col("analytic").isNotNull())
+                .groupBy("unit", "analytic", bucket_end("ts", job.batch_seconds).alias("date"),
+                         "label")
+                .agg(F.count(F.lit(1)).alias("n")))
 
 
 def board_rows(job: LaneJob, counts: DataFrame, board: B.Board, k: int = 10) -> DataFrame:
@@ -115,6 +126,7 @@ def board_rows(job: LaneJob, counts: DataFrame, board: B.Board, k: int = 10) ->
 def lane_paths(root: str, job: LaneJob) -> dict[str, str]:
     paths = {b.name: f"{root}/{b.name}" for b in job.boards}
     paths["store"] = f"{root}/store"
+    paths["cuts"] = f"{root}/cuts"
     paths["checkpoint"] = f"{root}/checkpoint"
     return paths
 
@@ -134,10 +146,23 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
             units = V.touched_units(posts, _unit(F.col("ts"), job.unit_seconds))
             if not units:
                 return
-            V.store_contributions(contributions(job, posts, terms), batch_id, paths["store"])
+            cuts = V.read_units(spark, paths["cuts"], units) if job.cap is not None else None
+            V.store_contributions(up_to_cuts(contributions(job, posts, terms), cuts), batch_id,
+                                  paths["store"])
         finally:
             posts.unpersist()
-        counts = unit_counts(job, V.read_units(spark, paths["store"], units), len(units)).persist()
+        kept = V.read_units(spark, paths["store"], units)
+        if kept is None:
+            return
+        if job.cap is not None:
+            full = full_windows(job, up_to_cuts(kept, cuts))
+            if full is not None:
+                V.store_contributions(full, batch_id, paths["cuts"])
+                # Joined to the stored rows, not to those cut before: Spark takes two reads of
+                # one folder in a query for the same, even if files were added in between.
+                cuts = V.read_units(spark, paths["cuts"], units)
+            kept = up_to_cuts(kept, cuts)
+        counts = unit_counts(job, kept).persist()
         results = {paths[b.name]: board_rows(job, counts, b) for b in job.boards}
         board_of = {paths[b.name]: b.name for b in job.boards}
         hook = (lambda path: after_write(batch_id, board_of[path])) if after_write else None

@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzboard.sources import sinks
-from buzzboard.sources.tables import checkpoint_root, read_existing
+from buzzboard.sources.scratch import shared_folder
+from buzzboard.sources.tables import read_existing
 
 
 def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
@@ -38,10 +39,9 @@ def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) ->
     Under ``work_dir`` when given, else under the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``).
     """
-    base = work_dir or checkpoint_root(spark)
-    if not base:
-        raise ValueError("no work folder: pass work_dir or set spark.checkpoint.dir")
-    return f"{base.rstrip('/')}/buzzboard-{name}-{uuid.uuid4().hex[:12]}"
+    if not work_dir:
+        return shared_folder(spark, f"buzzboard-{name}")
+    return f"{work_dir.rstrip('/')}/buzzboard-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _day(unit_col) -> F.Column:
@@ -50,7 +50,8 @@ def _day(unit_col) -> F.Column:
 
 def touched_units(df: DataFrame, unit: Column) -> list:
     """The distinct units of a (small, cached) micro-batch."""
-    return sorted(r["unit"] for r in df.select(unit.alias("unit")).distinct().collect())
+    return sorted(r["unit"] for r in df.select(unit.alias("unit")).distinct().collect()
+                  if r["unit"] is not None)
 
 
 def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> None:
@@ -84,10 +85,19 @@ def _read_days(spark: SparkSession, table: str, days: Sequence[date]) -> DataFra
     return spark.read.option("basePath", table).parquet(*paths)
 
 
-def read_units(spark: SparkSession, store_path: str, units: Sequence) -> DataFrame:
-    """The stored contributions of the given units (only their days are listed)."""
+def read_units(spark: SparkSession, store_path: str, units: Sequence,
+               before_batch: int | None = None) -> DataFrame | None:
+    """The stored contributions of the given units (only their days are listed).
+
+    None when nothing is stored for their days. ``before_batch`` leaves out what that
+    micro-batch and later ones stored.
+    """
     days = [_date_of(d) for d in sorted({u // 86_400 for u in units})]
     stored = _read_days(spark, store_path, days)
+    if stored is None:
+        return None
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < before_batch)
     return stored.where(F.col("unit").isin(list(units))).drop("batch_id", "day")
 
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("feed_messages", "watch_terms", "hashtag_history", "keyword_history",
-          "author_history", "watch_history", "report_requests")
+          "author_history", "watch_history", "report_requests", "lane_commits")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ from buzzboard.plans import feed_jobs as FJ
 from buzzboard.plans import history_jobs as HJ
 from buzzboard.plans import intake_jobs as IJ
 from buzzboard.plans import report_jobs as RJ
+from buzzboard.plans import story_jobs as TS
 from buzzboard.plans import trending_jobs as TJ
 from buzzboard.streaming import jobs as SJ
 from tests import oracle
@@ -21,6 +22,11 @@ BATCH_CASES = {
     "dedup_feed": (FJ.dedup_feed, FJ.FIRST_ARRIVALS_SQL),
     "dedup_posts_by_id": (FJ.dedup_posts_by_id, FJ.FIRST_POSTS_BY_ID_SQL),
     "feed_batch_stats": (FJ.feed_batch_stats, FJ.BATCH_MESSAGE_KINDS_SQL),
+    "purge_deleted_posts": (FJ.purge_deleted_posts, FJ.FEED_WITHOUT_DELETED_POSTS_SQL),
+    "lane_lag_report": (IJ.lane_lag_report, IJ.LANE_LAG_SQL),
+    "sql_over_posts": (TS.sql_over_posts, TS.AUTHORS_PER_HASHTAG_SQL),
+    "related_hashtags": (TS.related_hashtags, TS.HASHTAG_PAIRS_SQL),
+    "trend_episodes": (TS.trend_episodes, TS.HASHTAG_EPISODES_SQL),
     "late_messages": (FJ.late_messages, FJ.LATE_ARRIVALS_SQL),
     "tokenize_posts": (FJ.tokenize_posts, FJ.POST_TOKENS_SQL),
     "key_occurrences": (FJ.key_occurrences, FJ.KEY_OCCURRENCES_SQL),

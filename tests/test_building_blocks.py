@@ -60,16 +60,15 @@ def test_legacy_rows_spread_copies_in_chunks(spark):
     assert len(rows) == 10 and {(r["words"], r["total_word"]) for r in rows} == {("SWAMP", 14)}
 
 
-def test_large_watchlists_are_joined_not_inlined(spark):
+def test_watchlist_tables_and_lists_give_the_same_hits(spark):
     from buzzboard.operators import keys as K
     from buzzboard.sources.tables import WATCH_TERMS_SCHEMA
     terms = spark.createDataFrame([(1, " swamp ", True, at(0)), (2, "DRAIN", True, at(0)),
                                    (3, "zoo", False, at(0))], WATCH_TERMS_SCHEMA)
     values = [post("the Swamp drain SWAMP ß", "Ann"), post("nothing", "Bob")]
     posts = decode(spark.createDataFrame(feed_rows(values, ts=at(5)), FEED_SCHEMA))
-    inline = K.load_terms(terms)
-    joined = K.load_terms(terms, max_terms=1)
-    assert inline == ("DRAIN", "SWAMP") and not isinstance(joined, tuple)
+    inline, joined = ("DRAIN", "SWAMP"), K.load_terms(terms)
+    assert sorted(r["term"] for r in joined.collect()) == ["DRAIN", "SWAMP"]
 
     def words(t):
         return sorted(r["words"] for r in K.watchlist_occurrences(posts, t).collect())

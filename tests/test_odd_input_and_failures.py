@@ -13,9 +13,10 @@ from buzzboard.operators import boards as B
 from buzzboard.operators.reports import stored_bounds
 from buzzboard.operators.sketches import approx_top
 from buzzboard.plans.history_jobs import replace_dates
+from buzzboard.settings import Lane
 from buzzboard.sources.tables import board_schema, read_existing
 from buzzboard.streaming import views as V
-from buzzboard.streaming.intake import cap_stream
+from buzzboard.streaming.jobs import read_admitted, run_capped_stream
 from tests.helpers import at, feed_rows, post, split_feed, write_folder
 
 
@@ -76,7 +77,5 @@ def test_a_row_that_comes_days_late_is_admitted(spark, scratch):
     feed = spark.readStream.schema(spark.read.parquet(parts).schema).option(
         "maxFilesPerTrigger", 1).parquet(parts)
     out = os.path.join(scratch, "late-out")
-    (cap_stream(feed, 600, 2).writeStream.trigger(availableNow=True)
-     .option("checkpointLocation", out + "-progress").format("parquet").start(out)
-     .awaitTermination())
-    assert sorted(r["seq"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
+    run_capped_stream(spark, feed, Lane("small", 600, 2, 10), out, False).awaitTermination()
+    assert sorted(r["seq"] for r in read_admitted(spark, out).collect()) == [1, 2, 3, 4]

@@ -15,8 +15,8 @@ import pytest
 
 from buzzboard.plans import history_jobs as HJ
 from buzzboard.plans import trending_jobs as TJ
-from buzzboard.sources.tables import read_feed_stream
-from buzzboard.streaming import intake as SI
+from buzzboard.settings import Lane
+from buzzboard.sources.tables import read_feed, read_feed_stream
 from buzzboard.streaming import jobs as SJ
 from buzzboard.streaming import lanes as L
 from tests import oracle
@@ -100,17 +100,13 @@ def test_stream_cap_counts_arrivals_across_batches_and_restarts(spark, sf001, pi
 
     def run():
         feed = read_feed_stream(spark, staged, 1)
-        admitted = SI.cap_stream(feed, 3_600, 7)
-        q = (admitted.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/out"))
-        q.awaitTermination()
+        SJ.run_capped_stream(spark, feed, Lane("small", 3_600, 7, 10), root, False).awaitTermination()
 
     _stage(pieces, files[:2], staged)
     run()
     _stage(pieces, files[2:], staged)
     run()
-    got = spark.read.parquet(f"{root}/out").select(
+    got = SJ.read_admitted(spark, root).select(
         "seq", "shard", "pos", "ts", "msg_key", "value", "window_end")
     from buzzboard.plans.duckdb_sql import capped_feed_cte
     sql = (f"WITH {capped_feed_cte('admitted', 3_600, 7, order='seq')} "
@@ -118,9 +114,20 @@ def test_stream_cap_counts_arrivals_across_batches_and_restarts(spark, sf001, pi
     _same(got, oracle.duck(sf001), sql)
 
 
-def test_producer_publishes_ascii_json_of_admitted_rows(spark, sf001, scratch):
+def test_a_full_lane_over_many_batches_equals_the_backfill(spark, sf001, pieces, scratch):
+    lane = Lane("small", 3_600, 40, 10)
+    job = L.LaneJob("small", L.FAST_LANE_JOB.boards, 10, 3_600, 40)
+    got = SJ.lane_result(spark, sf001, job, _fresh(scratch, "full"), pieces, 1)
+    want = HJ.lane_rows(read_feed(spark, sf001), lane, job.boards)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
+    cut = HJ.FAST_LANE_BOARDS_SQL.replace("600000000", "3600000000").replace("<= 20000", "<= 40")
+    _same(got, oracle.duck(sf001), cut)
+
+
+@pytest.mark.parametrize("producer", [SJ.fast_lane_producer, SJ.slow_lane_producer])
+def test_producer_publishes_ascii_json_of_admitted_rows(spark, sf001, scratch, producer):
     import json
-    out = SJ.fast_lane_producer(spark, sf001, work_dir=_fresh(scratch, "producer")).collect()
+    out = producer(spark, sf001, work_dir=_fresh(scratch, "producer")).collect()
     raw = {r[0]: r[1] for r in oracle.duck(sf001).execute(
         "SELECT seq, value FROM feed_messages WHERE json_valid(value)").fetchall()}
     assert {r["seq"] for r in out} == set(raw)
