@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzboard.operators.boards import BOARDS, Board
+from buzzboard.operators.history import labelled
 from buzzboard.operators.series import anchored_reports
 
 _DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
@@ -46,13 +49,10 @@ def answer(valid: DataFrame, stored: dict[str, DataFrame], boards: tuple[Board,
            k: int = 10) -> DataFrame:
     """Top ``k`` per valid request over its board's trailing range.
 
-    ``valid`` holds ``request_id, board_name, anchor`` with no nulls; requests
-    with equal board and anchor share one computation.
+    ``valid`` holds ``request_id, board_name, anchor`` with no nulls, ``stored`` each
+    board's rows; requests with equal board and anchor share one computation.
     """
-    out = None
-    for b in boards:
-        reqs = valid.where(F.col("board_name") == b.name).select("request_id", "anchor")
-        answers = anchored_reports(reqs, stored[b.name], b.key, b.total, b.lookback, k)
-        part = reqs.join(answers, "anchor").select("request_id", "rank", "label", "total")
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows = reduce(DataFrame.unionByName, (labelled(b, stored[b.name]) for b in boards))
+    asked = valid.select("request_id", F.col("board_name").alias("board"), "anchor")
+    answers = anchored_reports(asked, rows, {b.name: b.lookback for b in boards}, k)
+    return asked.join(answers, ["board", "anchor"]).select("request_id", "rank", "label", "total")

@@ -6,11 +6,10 @@ anchor. Instead every stored row is sent to the anchors whose range holds it:
 - on a regular grid of anchors (every hour, every midnight) a row dated ``d``
   belongs to the grid points ``h`` with ``d <= h <= d + lookback``, a short
   array that is exploded;
-- for arbitrary anchors, time is cut into buckets one lookback long, so a
-  range ``[a - L, a]`` touches exactly two buckets; stored rows outside the
-  buckets some anchor needs are dropped by a semi-join before aggregating,
-  then anchors and rows are joined on the bucket number (an equi-join, never
-  a cross product) and the exact range is checked after the join.
+- for arbitrary anchors, time is cut into short cells, and ``WIDE`` of them make a wide
+  one. Stored counts are summed per key and cell once, for all anchors; a range
+  ``[a - L, a]`` is then made of whole cells, wide ones where they fit, and of single rows
+  in the two cells at its ends. Only cells that some anchor needs are summed.
 """
 
 from __future__ import annotations
@@ -49,31 +48,57 @@ def grid_series(rows: DataFrame, key: str, total: str, grid_seconds: int,
     return out.select("anchor", "rank", F.col(key).alias(out_key or key), "total_global")
 
 
-def _bucket(ts: Column, lookback: timedelta) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(_micros(lookback))).cast("bigint")
+#: Short cells in a wide one, and wide cells in a lookback.
+WIDE = 8
+_ROWS, _SHORT, _WIDE = 0, 1, 2
 
 
-def anchored_reports(anchors: DataFrame, rows: DataFrame, key: str, total: str,
-                     lookback: timedelta, k: int | None = REPORT_TOP_K) -> DataFrame:
-    """Top ``k`` keys of ``rows`` in ``[anchor - lookback, anchor]`` per anchor.
+def _cells(kind: int, numbers: Column) -> Column:
+    return F.transform(numbers, lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("cell")))
 
-    ``anchors`` holds one column ``anchor``; duplicates are answered once.
-    Returns ``(anchor, rank, label, total)``.
+
+def _divided(value: Column, by: Column) -> Column:
+    """The whole quotient, rounded down; exact for all 64-bit values."""
+    return F.floor((value - F.pmod(value, by)) / by)
+
+
+def anchored_reports(anchors: DataFrame, rows: DataFrame, lookbacks: dict[str, timedelta],
+                     k: int = REPORT_TOP_K) -> DataFrame:
+    """Top ``k`` labels of a board in ``[anchor - lookback, anchor]`` per board and anchor.
+
+    ``anchors`` holds ``(board, anchor)``, of which duplicates are answered once, and ``rows``
+    the stored counts of all boards, ``(board, date, label, total)``. ``lookbacks`` has the
+    lookback of each board. Returns ``(board, anchor, rank, label, total)``.
     """
-    lb = F.lit(_micros(lookback))
-    distinct = anchors.select("anchor").where(F.col("anchor").isNotNull()).distinct()
-    first = _bucket(F.timestamp_micros(F.unix_micros("anchor") - lb), lookback)
-    anchor_buckets = distinct.select("anchor", F.explode(F.array(first, first + 1))
-                                     .alias("_bucket"))
-    needed = anchor_buckets.select("_bucket").distinct()
-    stored = (rows.where(F.col(key).isNotNull())
-                  .withColumn("_bucket", _bucket(F.col("date"), lookback))
-                  .join(needed, "_bucket", "left_semi")
-                  .groupBy("_bucket", "date", key)
-                  .agg(F.sum(total).cast("bigint").alias(total)))
-    joined = (anchor_buckets.join(stored, "_bucket")
-              .where((F.col("date") <= F.col("anchor")) &
-                     (F.unix_micros("date") >= F.unix_micros("anchor") - lb)))
-    totals = joined.groupBy("anchor", key).agg(F.sum(total).cast("bigint").alias("total"))
-    out = ranked(totals, key, "total", "anchor", k)
-    return out.select("anchor", "rank", F.col(key).alias("label"), "total")
+    back = F.element_at(F.create_map(*[F.lit(x) for name, lookback in lookbacks.items()
+                                       for x in (name, _micros(lookback))]), F.col("board"))
+    length, wide = F.floor(back / F.lit(WIDE * WIDE)), F.lit(WIDE)
+    asked = (anchors.where("board IS NOT NULL AND anchor IS NOT NULL")
+                    .select("board", "anchor").distinct()
+                    .withColumn("_to", F.unix_micros("anchor"))
+                    .withColumn("_from", F.col("_to") - back)
+                    .withColumn("_before", _divided(F.col("_from") - 1, length))
+                    .withColumn("_last", _divided(F.col("_to"), length)))
+    low, high = F.floor((F.col("_before") + wide) / wide), F.floor(F.col("_last") / wide)
+    short = F.filter(F.sequence(F.col("_before") + 1, F.col("_last") - 1),
+                     lambda n: (n < low * wide) | (n >= high * wide))
+    needed = asked.select("board", "anchor", "_from", "_to", F.inline(F.concat(
+        _cells(_ROWS, F.array("_before", "_last")), _cells(_SHORT, short),
+        _cells(_WIDE, F.sequence(low, high - 1)))))
+    own = F.col("_own")
+    sums = (rows.where("label IS NOT NULL")
+                .withColumn("_own", _divided(F.unix_micros("date"), length))
+                .select("board", "label", "total", "date", F.inline(F.concat(
+                    _cells(_ROWS, F.array(own)), _cells(_SHORT, F.array(own)),
+                    _cells(_WIDE, F.array(F.floor(own / wide))))))
+                .join(needed.select("board", "kind", "cell").distinct(),
+                      ["board", "kind", "cell"], "left_semi")
+                .groupBy("board", "kind", "cell", "label",
+                         F.when(F.col("kind") == _ROWS, F.unix_micros("date")).alias("_date"))
+                .agg(F.sum("total").alias("total")))
+    totals = (needed.join(sums, ["board", "kind", "cell"])
+                    .where("_date IS NULL OR _date BETWEEN _from AND _to")
+                    .groupBy("board", "anchor", "label")
+                    .agg(F.sum("total").cast("bigint").alias("total")))
+    return ranked(totals, "label", "total", ["board", "anchor"], k).select(
+        "board", "anchor", "rank", "label", "total")

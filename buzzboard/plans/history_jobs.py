@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from buzzboard.functions.time import bucket_end, micros, ts_lit, utc_day
 from buzzboard.operators import boards as B
@@ -16,8 +17,7 @@ from buzzboard.operators.decode import decode
 from buzzboard.plans.report_jobs import stored_board
 from buzzboard.settings import BOARD_TOP_K, FAST_LANE, SLOW_LANE, Lane
 from buzzboard.sources import sinks
-from buzzboard.sources.tables import (board_schema, read_board, read_existing, read_feed,
-                                      read_watch_terms)
+from buzzboard.sources.tables import board_schema, read_existing, read_feed, read_watch_terms
 from buzzboard.plans.duckdb_sql import (DECODED_FEED_CTE, board_ctes, capped_feed_cte,
                                         occurrence_ctes)
 
@@ -65,14 +65,18 @@ def upsert_leaderboard_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_upserted_board(spark: SparkSession, data_dir: str, table_path: str) -> None:
     """Merge the hashtag rows recomputed from the feed into the board at ``table_path``.
 
-    Every stored batch date present among the new rows is replaced; the merged
-    table is checkpointed before it overwrites the stored one, so the job never
-    reads files it is replacing. Running it again gives the same table.
+    The table is partitioned by day, as ``write_compacted_boards`` leaves it. Every stored
+    batch date present among the new rows is replaced; only the days of these dates are
+    read and written. The merged days are checkpointed before they overwrite the stored
+    ones, so the job never reads files it is replacing. Running it again gives the same table.
     """
-    new_rows = B.leaderboard(B.HASHTAGS, decode(read_feed(spark, data_dir)))
-    stored = read_board(spark, table_path, B.HASHTAGS.key, B.HASHTAGS.total)
-    merged = H.replace_batches(stored, new_rows).checkpoint(eager=True)
-    sinks.overwrite_table(merged, table_path)
+    new = H.with_day(B.leaderboard(B.HASHTAGS, decode(read_feed(spark, data_dir)))
+                     ).checkpoint(eager=True)
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    schema = board_schema(B.HASHTAGS.key, B.HASHTAGS.total).add("day", DateType())
+    stored = spark.read.schema(schema).parquet(table_path).where(F.col("day").isin(days))
+    merged = H.replace_batches(stored, new).repartition("day").checkpoint(eager=True)
+    sinks.replace_partitions(merged, table_path, ["day"])
 
 
 def lane_rows(feed: DataFrame, lane: Lane, boards: tuple[B.Board, ...], terms=None,

@@ -49,26 +49,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Decoding JSON is CPU-bound, so a feed stored as a few large row groups
-    would be decoded by a few tasks. A scan with fewer partitions than the
-    default parallelism reads less than ``cores x maxPartitionBytes``, so
-    hashing it on its unique ``seq`` across the cores is a cheap shuffle (and,
-    unlike a round-robin spread, needs no sort to be repeatable); larger scans
-    are left as they are and never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "seq")
-    return df
-
-
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw message feed, one row per delivered message."""
+    """The raw message feed, one row per delivered message.
+
+    Decoding takes one task per row group. For a feed stored as a few large row groups,
+    the session setting ``buzzboard.feed.tasks`` spreads the messages over that many tasks,
+    at the price of a shuffle; it is unset by default.
+    """
     feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "feed_messages"))
-    return spread_small_scan(feed)
+    tasks = spark.conf.get("buzzboard.feed.tasks", None)
+    return feed.repartition(int(tasks), "seq") if tasks else feed
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None

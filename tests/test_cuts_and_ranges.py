@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
 from buzzboard.functions.time import parse_anchor
 from buzzboard.operators import boards as B
 from buzzboard.operators import reports as R
+from buzzboard.operators.series import anchored_reports
 from buzzboard.plans import board_jobs as BJ
 from buzzboard.plans import report_jobs as RJ
 from tests.helpers import at, feed_rows, post, write_board, write_folder
@@ -88,3 +91,27 @@ def test_bounds_from_a_truncated_board(spark, scratch):
     assert got["k0"] == (23, 23)
     assert got["other"] == (1, 1 + 11)
     assert got["k9"] == (11, 11)
+
+
+def test_reports_at_many_anchors_equal_one_report_each(spark):
+    rng = random.Random(3)
+    start, hour = datetime(2024, 1, 1), timedelta(hours=1)
+    steps = timedelta(seconds=1), timedelta(microseconds=56_250_000)
+    moment = lambda: start + rng.choice(steps) * rng.randrange(10_000)
+    rows = [(rng.choice(["a", "b", "c", "d", None]), moment(), rng.randrange(9)) for _ in range(800)]
+    anchors = [moment() for _ in range(40)] + [rows[0][1], rows[1][1] + hour, start - hour]
+    got = anchored_reports(
+        spark.createDataFrame([("x", a) for a in anchors + anchors[:3]],
+                              "board string, anchor timestamp"),
+        spark.createDataFrame([("x", date, key, n) for key, date, n in rows],
+                              "board string, date timestamp, label string, total long"),
+        {"x": hour, "y": hour * 24}, k=3).drop("board")
+    want = set()
+    for anchor in anchors:
+        totals = Counter()
+        for key, date, n in rows:
+            if key and anchor - hour <= date <= anchor:
+                totals[key] += n
+        best = sorted(totals.items(), key=lambda item: (-item[1], item[0]))[:3]
+        want |= {(anchor, rank, *item) for rank, item in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == want

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def _fresh(scratch, name):
 
 
 def _table(spark, path, board):
-    return oracle.rows_of_spark(read_board(spark, path, board.key, board.total))
+    return oracle.rows_of_spark(read_board(spark, path, board.key, board.total).drop("day"))
 
 
 def test_backfill_replaces_only_its_range_and_is_idempotent(spark, sf001, scratch):
@@ -41,14 +42,20 @@ def test_backfill_replaces_only_its_range_and_is_idempotent(spark, sf001, scratc
 
 
 def test_upsert_replaces_covered_batches_once(spark, sf001, scratch):
-    path = _fresh(scratch, "upsert")
-    RJ.stored_board(spark, sf001, B.HASHTAGS).write.parquet(path)
+    root = _fresh(scratch, "upsert")
+    HJ.write_compacted_boards(spark, sf001, root)
+    path = os.path.join(root, B.HASHTAGS.history_table)
+    old_day = spark.createDataFrame([("kept", datetime(2001, 2, 3, 4), 5)],
+                                    "hashtag string, date timestamp, total_hashtag long")
+    old_day.write.parquet(os.path.join(path, "day=2001-02-03"))
+    untouched = os.listdir(os.path.join(path, "day=2001-02-03"))
     HJ.write_upserted_board(spark, sf001, path)
     once = _table(spark, path, B.HASHTAGS)
     HJ.write_upserted_board(spark, sf001, path)
     assert _table(spark, path, B.HASHTAGS) == once
     want = oracle.rows_of_duck(oracle.duck(sf001), HJ.MERGED_HASHTAG_BOARD_SQL)
-    assert once == want
+    assert once == want + oracle.rows_of_spark(old_day)
+    assert os.listdir(os.path.join(path, "day=2001-02-03")) == untouched
 
 
 def test_cleaned_and_compacted_boards_keep_their_columns(spark, sf001, scratch):
