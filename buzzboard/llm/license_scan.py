@@ -1,12 +1,14 @@
 """Finding license notices in documents.
 
 Fixed phrases are found where their words stand one after the other. Notices in other
-words are found by an exact set-similarity join of text blocks (lines) with license
-templates: a block matches when it holds at least a given share of a template's different
-words. The words of each template are ordered by how many documents of the corpus have
-them, rarest first. A matching block must have one of the first few (prefix filter), as
-many words as the share asks for (length filter), and enough of the first few for the rest
-to make up the share (positional filter); only blocks that pass are compared in full.
+words are found by an exact set-similarity join of text blocks with license templates: a
+block matches when it holds at least a given share of a template's different words. The
+blocks are all runs of consecutive words, across line ends, that are as long as the
+template and the words that may stand between its own. The words of each template are ordered
+by how many documents of the corpus have them, rarest first. Texts are cut into overlapping
+parts that together hold every block. A part with a matching block must have one of the first
+few words (prefix filter), and enough of the first few for the rest to make up the share
+(positional filter); only in parts that pass is each block compared.
 
 Defined results: a null text counts as empty and has no words, places or labels; repeated rows
 give repeated results; documents with the same id share the templates' labels.
@@ -97,51 +99,60 @@ def document_frequencies(docs: DataFrame, words: Sequence[str]) -> dict[str, int
 
 def template_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                      threshold: float = THRESHOLD) -> DataFrame:
-    """``(doc_id, block, label, share)`` of every block and template that it matches.
+    """``(doc_id, block, template, label, share)`` of every block and template that it matches.
 
-    ``block`` counts the lines of the text from 0; ``share`` is the part of the template's
-    different words that the block has.
+    ``block`` is the place of the block's first word in the text and ``template`` that of the
+    template in the list, both from 0; ``share`` is the part of the template's different words
+    that the block has. A block has as many words as the template divided by ``threshold``,
+    fewer at the end of the text.
     """
     spark = docs.sparkSession
-    sets = [(sorted(set(t.split(" "))), label) for t, label in templates]
-    known = document_frequencies(docs, sorted({w for words, _ in sets for w in words}))
+    sets = [(sorted(set(t.split(" "))), label, math.ceil(len(t.split(" ")) / threshold - 1e-9))
+            for t, label in templates]
+    known = document_frequencies(docs, sorted({w for words, *_ in sets for w in words}))
     rows = []
-    for place, (words, label) in enumerate(sets):
+    for place, (words, label, width) in enumerate(sets):
         words.sort(key=lambda w: (known.get(w, 0), w))
         need = math.ceil(threshold * len(words) - 1e-9)
-        rows.append((place, label, words, words[:len(words) - need + 1], need))
+        rows.append((place, label, words, words[:len(words) - need + 1], need, width))
     first = sorted({w for r in rows for w in r[3]})
+    widest = max(r[5] for r in rows)
     listed = spark.createDataFrame(rows, "template int, label string, words array<string>,"
-                                         " prefix array<string>, need int")
-    # Only lines with one of the first words are cut into words.
-    rare = _whole_words(first)
-    lines = (docs.where(F.col("text").rlike(rare))
-                 .select("doc_id", F.posexplode(F.split("text", r"\r?\n|\r")).alias("block", "_line"))
-                 .where(F.col("_line").rlike(rare))
-                 .select("doc_id", "block", F.array_distinct(_words(F.col("_line")))
-                         .alias("_words")))
-    probes = lines.withColumn("_word", F.explode(F.array_intersect(
+                                         " prefix array<string>, need int, width int")
+    # Only texts with one of the first words are cut into words. The blocks that start among the
+    # first ``widest`` words of a part lie in it whole.
+    texts = (docs.where(F.col("text").rlike(_whole_words(first)))
+                 .select("doc_id", _words(F.col("text")).alias("_text")))
+    cut = F.transform(F.sequence(F.lit(0), F.size("_text") - 1, F.lit(widest)), lambda i: F.struct(
+        i.alias("begin"), F.slice("_text", i + 1, F.lit(2 * widest - 1)).alias("words")))
+    parts = texts.select("doc_id", F.explode(cut).alias("_part")).select(
+        "doc_id", F.col("_part.begin").alias("_begin"), F.col("_part.words").alias("_words"))
+    probes = parts.withColumn("_word", F.explode(F.array_intersect(
         "_words", F.array(*map(F.lit, first)))))
     by_word = listed.withColumn("_word", F.explode("prefix"))
-    held = F.size(F.array_intersect("_words", "prefix"))
+    held = F.size(F.array_intersect("prefix", "_words"))
+    starts = F.sequence(F.lit(0), F.least(F.lit(widest), F.size("_words")) - 1)
     pairs = (probes.join(F.broadcast(by_word), "_word")
-                   .where(F.size("_words") >= F.col("need"))
                    .where(held + F.size("words") - F.size("prefix") >= F.col("need"))
                    # A pair met through several words is taken at the rarest one.
                    .where(F.col("_word") == F.get(F.array_intersect("prefix", "_words"),
-                                                  F.lit(0))))
-    share = F.size(F.array_intersect("words", "_words")) / F.size("words")
+                                                  F.lit(0)))
+                   .where(F.size(F.array_intersect("words", "_words")) >= F.col("need"))
+                   .withColumn("_start", F.explode(starts)))
+    block = F.slice("_words", F.col("_start") + 1, F.col("width"))
+    share = F.size(F.array_intersect("words", block)) / F.size("words")
     return (pairs.withColumn("share", share)
                  .where(F.col("share") >= F.lit(threshold - 1e-9))
-                 .select("doc_id", "block", "label", "share"))
+                 .select("doc_id", (F.col("_begin") + F.col("_start")).alias("block"),
+                         "template", "label", "share"))
 
 
 def scanned_documents(docs: DataFrame) -> DataFrame:
     """Per document: its words, the phrases' places and labels, all labels, and a score.
 
-    The score is 1 for a phrase, else the largest share of a template that a line has.
+    The score is 1 for a phrase, else the largest share of a template that a block has.
     """
-    # Notices of one family differ in a word or two; a line counts for the nearest one.
+    # Notices of one family differ in a word or two; a block counts for the nearest one.
     nearest = (template_matches(docs.select("doc_id", "text")).groupBy("doc_id", "block")
                .agg(F.max(F.struct("share", "label")).alias("_best")))
     labels = stored(nearest.groupBy("doc_id").agg(

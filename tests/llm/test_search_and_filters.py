@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import textwrap
 
 from buzzboard.llm import binary_search, license_scan, url_reputation
 
@@ -29,13 +31,38 @@ def test_license_phrases_and_notices(spark):
 def test_template_join_finds_every_block(spark):
     rng = random.Random(6)
     templates = [("a b c d e", "one"), ("c d e f g h i", "two"), ("a i", "three")]
-    lines = [" ".join(rng.choices("abcdefghixyz", k=rng.randint(1, 9))) for _ in range(300)]
-    docs = spark.createDataFrame([(i, "\n".join(lines[i * 3:i * 3 + 3])) for i in range(100)],
-                                 "doc_id bigint, text string")
-    want = {(i // 3, i % 3, label) for i, line in enumerate(lines) for words, label in templates
-            if len(set(line.split()) & set(words.split())) >= 0.6 * len(set(words.split()))}
+    texts = ["".join(w + rng.choice(" \n") for w in rng.choices("abcdefghixyz", k=rng.randint(1, 60)))
+             for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    want = set()
+    for doc_id, text in enumerate(texts):
+        for words, label in templates:
+            width = math.ceil(len(words.split()) / 0.6)
+            for place in range(len(text.split())):
+                held = set(text.split()[place:place + width]) & set(words.split())
+                if len(held) >= 0.6 * len(words.split()):
+                    want.add((doc_id, place, label, len(held) / len(words.split())))
     found = license_scan.template_matches(docs, templates, 0.6).collect()
-    assert {(r["doc_id"], r["block"], r["label"]) for r in found} == want and len(found) == len(want)
+    assert {(r["doc_id"], r["block"], r["label"], r["share"]) for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_notices_wrapped_over_lines(spark):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of"
+               " this software and associated documentation files (the \"Software\"), to deal in",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification,"
+               " are permitted provided that the following conditions are met:",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the"
+               " terms of the GNU General Public License as published by the Free Software"
+               " Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    rows = [(f"{label} {width}", "# Intro\n" + textwrap.fill(text, width, initial_indent="# ",
+                                                             subsequent_indent="# "))
+            for label, text in notices.items() for width in (30, 72, 80, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scanned_documents(docs).collect()}
+    assert found == {name: name.split(" ")[0] for name, _ in rows}
 
 
 def test_url_rules_and_reputation(spark):
