@@ -8,7 +8,9 @@ template and the words that may stand between its own. The words of each templat
 by how many documents of the corpus have them, rarest first. Texts are cut into overlapping
 parts that together hold every block. A part with a matching block must have one of the first
 few words (prefix filter), and enough of the first few for the rest to make up the share
-(positional filter); only in parts that pass is each block compared.
+(positional filter); only in parts that pass is each block compared. A document gets the labels
+of all templates that match; only of the variants of one family does a block count for the
+nearest alone.
 
 Defined results: a null text counts as empty and has no words, places or labels; repeated rows
 give repeated results; documents with the same id share the templates' labels.
@@ -47,10 +49,13 @@ TEMPLATES = (
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
     ("this work is licensed under a creative commons attribution 4 0 international license",
      "cc-by"),
+    ("licensed under cc by 4 0", "cc-by"),
     ("licensed under cc by nc 4 0", "cc-by-nc"),
     ("licensed under cc by sa 4 0", "cc-by-sa"),
     ("all rights reserved", "reserved"),
 )
+#: Labels of one family, whose notices differ in a word or two.
+VARIANTS = ("cc-by", "cc-by-nc", "cc-by-sa")
 THRESHOLD = 0.8
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -104,7 +109,9 @@ def template_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     ``block`` is the place of the block's first word in the text and ``template`` that of the
     template in the list, both from 0; ``share`` is the part of the template's different words
     that the block has. A block has as many words as the template divided by ``threshold``,
-    fewer at the end of the text.
+    fewer at the end of the text. A template of ``VARIANTS`` does not match a block that is nearer
+    to one with another of these labels: that has a larger share of it or, where the shares are
+    equal, more words.
     """
     spark = docs.sparkSession
     sets = [(sorted(set(t.split(" "))), label, math.ceil(len(t.split(" ")) / threshold - 1e-9))
@@ -114,11 +121,13 @@ def template_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEM
     for place, (words, label, width) in enumerate(sets):
         words.sort(key=lambda w: (known.get(w, 0), w))
         need = math.ceil(threshold * len(words) - 1e-9)
-        rows.append((place, label, words, words[:len(words) - need + 1], need, width))
+        rivals = [w for w, other, _ in sets if other != label and {label, other} <= set(VARIANTS)]
+        rows.append((place, label, words, words[:len(words) - need + 1], need, width, rivals))
     first = sorted({w for r in rows for w in r[3]})
     widest = max(r[5] for r in rows)
     listed = spark.createDataFrame(rows, "template int, label string, words array<string>,"
-                                         " prefix array<string>, need int, width int")
+                                         " prefix array<string>, need int, width int,"
+                                         " rivals array<array<string>>")
     # Only texts with one of the first words are cut into words. The blocks that start among the
     # first ``widest`` words of a part lie in it whole.
     texts = (docs.where(F.col("text").rlike(_whole_words(first)))
@@ -140,9 +149,14 @@ def template_matches(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEM
                    .where(F.size(F.array_intersect("words", "_words")) >= F.col("need"))
                    .withColumn("_start", F.explode(starts)))
     block = F.slice("_words", F.col("_start") + 1, F.col("width"))
-    share = F.size(F.array_intersect("words", block)) / F.size("words")
-    return (pairs.withColumn("share", share)
+
+    def nearness(words: Column | str) -> Column:
+        shared = F.size(F.array_intersect(words, "_block"))
+        return F.struct((shared / F.size(words)).alias("share"), shared.alias("words"))
+
+    return (pairs.withColumn("_block", block).withColumn("share", nearness("words")["share"])
                  .where(F.col("share") >= F.lit(threshold - 1e-9))
+                 .where(~F.exists("rivals", lambda r: nearness(r) > nearness("words")))
                  .select("doc_id", (F.col("_begin") + F.col("_start")).alias("block"),
                          "template", "label", "share"))
 
@@ -152,12 +166,8 @@ def scanned_documents(docs: DataFrame) -> DataFrame:
 
     The score is 1 for a phrase, else the largest share of a template that a block has.
     """
-    # Notices of one family differ in a word or two; a block counts for the nearest one.
-    nearest = (template_matches(docs.select("doc_id", "text")).groupBy("doc_id", "block")
-               .agg(F.max(F.struct("share", "label")).alias("_best")))
-    labels = stored(nearest.groupBy("doc_id").agg(
-        F.collect_set("_best.label").alias("_more"), F.max("_best.share").alias("_share")),
-        "licenses")
+    labels = stored(template_matches(docs.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.collect_set("label").alias("_more"), F.max("share").alias("_share")), "licenses")
     more = F.coalesce("_more", F.array().cast("array<string>"))
     return phrase_places(docs).join(labels, "doc_id", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",

@@ -65,6 +65,23 @@ def test_notices_wrapped_over_lines(spark):
     assert found == {name: name.split(" ")[0] for name, _ in rows}
 
 
+def test_every_notice_of_a_line_gives_its_label(spark):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are"
+           " permitted provided that the following conditions are met:")
+    want = {
+        "Licensed under CC BY-NC 4.0. All rights reserved.": "cc-by,cc-by-nc,reserved",
+        f"{mpl} {bsd}": "bsd,mpl",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "Some words before it. Licensed under CC BY-SA 4.0, and some after it.": "cc-by,cc-by-sa",
+        "Text: licensed under CC BY-SA 4.0. Images: licensed under CC BY-NC 4.0.":
+            "cc-by,cc-by-nc,cc-by-sa",
+    }
+    docs = spark.createDataFrame([(t, t) for t in want], "doc_id string, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scanned_documents(docs).collect()}
+    assert found == want
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://WWW.Example.com/en/1?q=/x", "http://m.example.com/en/2", "http://a.com/de",
             "http://a.com", "http://x.net/fr/1#t", None, "no scheme", "https://bad.org/1"]
