@@ -89,6 +89,15 @@ def test_near_copies_are_linked_as_by_brute_force(spark, monkeypatch, n, percent
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _, c in want if i == c]
 
 
+def test_near_copies_under_a_repeated_id_leave_its_other_texts(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, a, "s"), (7, a + " more", "s"), (7, b, "s"), (7, None, "s"), (8, b + " more", "s"),
+            (9, c, "s"), (9, c + " more", "s")]
+    kept = ngram_join.drop_near_copies(_docs(spark, rows)).collect()
+    assert sorted((r["doc_id"], (r["text"] or "-")[0]) for r in kept) == [
+        (1, "a"), (7, "-"), (7, "b"), (9, "c")]
+
+
 def test_links_join_the_same_parts_as_all_pairs():
     import numpy as np
     rng = np.random.default_rng(4)
