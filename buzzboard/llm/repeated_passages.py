@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from buzzboard.llm import bloom
 from buzzboard.llm.row_keys import text_row_key
 from buzzboard.sources.scratch import stored
 from buzzboard.sources.tables import table_path
@@ -194,7 +195,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seeds = stored(_shared(others, "seed"), "seeds")
     unsure = stored(others.join(seeds, "seed").groupBy("doc", "text_key").agg(
         F.collect_set(F.struct("start", "end")).alias("open")), "unsure")
-    windows = stored(texts.join(unsure, ["doc", "text_key"]).select("doc", "text_key", "text", "open")
+    _, some = _split_texts(texts, unsure)
+    windows = stored(some.join(unsure, ["doc", "text_key"]).select("doc", "text_key", "text", "open")
                           .mapInArrow(_windowed(min_words), "doc long, text_key long, start long, "
                                                             "one long, two long"), "windows")
     edges = (windows.join(stored(_shared(windows, "one", "two"), "edges"), ["one", "two"])
@@ -203,6 +205,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return _joined(judged.where("copy").select("doc", "text_key", "start", "end").union(edges))
 
 
+def _split_texts(texts: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` that are not among ``keys`` for certain, which need no shuffle, and the others."""
+    key = F.xxhash64("doc", "text_key")
+    held = stored(bloom.filter_of(bloom.with_bits(keys, key)), "filter")
+    return bloom.split(texts, key, held)
+
+
 def _joined(ranges: DataFrame) -> DataFrame:
     """Ranges that overlap or touch made one, as a list for each text."""
     text = Window.partitionBy("doc", "text_key").orderBy("start", "end")
@@ -238,7 +247,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        *text_row_key(id_col, text_col))
     kind = docs.schema[id_col].dataType.simpleString()
-    return (rows.join(passages, ["doc", "text_key"], "left").select("id", "text", "passages")
+    clean, others = _split_texts(rows, passages)
+    none = F.lit(None).cast(passages.schema["passages"].dataType)
+    cut = others.join(passages, ["doc", "text_key"], "left").select("id", "text", "passages")
+    return (clean.select("id", "text", none.alias("passages")).unionByName(cut)
                 .mapInArrow(_cut_out, f"id {kind}, n_words long, n_removed long, kept string")
                 .withColumnRenamed("id", id_col))
 
