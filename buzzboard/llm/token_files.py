@@ -46,6 +46,7 @@ END_ID = 1
 #: Most words whose ids a task remembers, and texts whose new words are encoded together.
 _REMEMBERED = 1 << 20
 _TEXTS_AT_ONCE = 256
+_CLOSING_MARKS = frozenset(".,;:!?")
 
 _SHARD_ROWS = "shard int, name string, id_bytes int, n_docs long, n_ids long"
 
@@ -69,10 +70,15 @@ class WordEncoder:
                    for t in (t or "" for t in some)]
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
-            new = list(set(chain.from_iterable(cut)).difference(self._known))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            new = set(chain.from_iterable(cut)).difference(self._known)
+            # A mark after a letter is always encoded by itself.
+            closed = [w for w in new if w[-1:] in _CLOSING_MARKS and w[-2:-1].isalpha()]
+            bare = list(new.difference(closed).union((w[:-1] for w in closed), _CLOSING_MARKS)
+                           .difference(self._known))
+            found = self._tokenizer.encode_batch_fast(bare, add_special_tokens=False)
             self._known.update((w, array(self._code, e.ids).tobytes())
-                               for w, e in zip(new, found))
+                               for w, e in zip(bare, found))
+            self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
             for words in cut:
                 yield b"".join(map(self._known.__getitem__, words)) + last
 
