@@ -71,8 +71,10 @@ class WordEncoder:
             if len(self._known) > _REMEMBERED:
                 self._known.clear()
             new = set(chain.from_iterable(cut)).difference(self._known)
-            # A mark after a letter is always encoded by itself.
-            closed = [w for w in new if w[-1:] in _CLOSING_MARKS and w[-2:-1].isalpha()]
+            # A mark after a letter is always encoded by itself. Letters from U+0130 on are left out,
+            # since some of them are normalised to a letter and a mark.
+            closed = [w for w in new if w[-1:] in _CLOSING_MARKS and w[-2:-1].isalpha()
+                      and w[-2] < "\u0130"]
             bare = list(new.difference(closed).union((w[:-1] for w in closed), _CLOSING_MARKS)
                            .difference(self._known))
             found = self._tokenizer.encode_batch_fast(bare, add_special_tokens=False)

@@ -60,6 +60,20 @@ def test_token_files_hold_the_ids_in_order(spark, scratch):
     assert sorted(map(tuple, token_files.document_checksums(spark, folder).collect())) == want
 
 
+def test_remembered_words_keep_the_ids_of_the_library():
+    # Texts made up for the test: marks after letters of all kinds, contractions, special tokens.
+    rng = random.Random(1)
+    letters = "abIÀé.,;:!?'\u2019s tdll09-\u0301\u00a0\n<|>\u0130ßﬁ中ǅʰ\u0958"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(5000)]
+    texts += ["it's, don't. x<|endoftext|>. a.. b,. c.,", None]
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, token_files.VOCABULARY))
+    library.encode_special_tokens = True
+    for text, ids in zip(texts, token_files.encoder().encode_all(texts, 1)):
+        expected = library.encode(text or "", add_special_tokens=False).ids + [1]
+        assert np.frombuffer(ids, "<u2").tolist() == expected, text
+
+
 def test_token_files_of_an_empty_table(spark, scratch):
     folder = os.path.join(scratch, "no-tokens")
     token_files.write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), folder)
