@@ -25,6 +25,7 @@ from buzzboard.sources.tables import read_existing, read_feed_stream, read_watch
 from buzzboard.streaming import lanes as L
 from buzzboard.streaming import views as V
 from buzzboard.streaming.intake import cap_handler
+from buzzboard.streaming.unit_store import UnitStore
 from buzzboard.plans.feed_jobs import publish_to_topic
 from buzzboard.plans.duckdb_sql import capped_feed_cte, feed_boards_sql
 
@@ -140,7 +141,7 @@ def run_capped_stream(spark: SparkSession, feed: DataFrame, lane: Lane, root: st
             sinks.replace_partitions(admitted.withColumn("batch_id", F.lit(batch_id)),
                                      f"{root}/out", ["batch_id"])
 
-    handler = cap_handler(spark, lane.cap_window_seconds, lane.cap, f"{root}/counts", write)
+    handler = cap_handler(spark, lane.cap_window_seconds, lane.cap, f"{root}/quota", write)
     return V.run_view(feed, handler, f"{root}/checkpoint", trigger)
 
 
@@ -194,22 +195,24 @@ def sliding_handler(spark: SparkSession, root: str, k: int = 10):
     ending 10 to 60 minutes after its start. A touched slice re-opens those
     six windows, which are recomputed from their slices' stored counts.
     """
-    store, table = f"{root}/store", f"{root}/windows"
+    table = f"{root}/windows"
     per_window = WINDOW_SECONDS // SLIDE_SECONDS
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        store = UnitStore(spark, f"{root}/store", batch_id)
         start = F.unix_seconds(bucket_end("ts", SLIDE_SECONDS)) - F.lit(SLIDE_SECONDS)
         tags = K.first_hashtags(decode(batch)).persist()
         try:
             slices = V.touched_units(tags, start)
             if not slices:
+                store.commit()
                 return
-            V.store_contributions(_hashtag_partials(tags, start), batch_id, store)
+            store.add(_hashtag_partials(tags, start), slices)
         finally:
             tags.unpersist()
         ends = sorted({s + SLIDE_SECONDS * j for s in slices for j in range(1, per_window + 1)})
         needed = sorted({e - SLIDE_SECONDS * j for e in ends for j in range(1, per_window + 1)})
-        stored = V.read_units(spark, store, needed)
+        stored = store.read(needed)
         offsets = F.array(*[F.lit(SLIDE_SECONDS * j) for j in range(1, per_window + 1)])
         windows = (stored.select(F.explode(F.transform(offsets, lambda o: F.col("unit") + o))
                                  .alias("unit"), "hashtag", "n")
@@ -219,6 +222,7 @@ def sliding_handler(spark: SparkSession, root: str, k: int = 10):
         V.replace_units(spark, {table: top.select(
             "unit", F.timestamp_seconds("unit").alias("window_end"), "rank", "hashtag",
             "total")}, ends)
+        store.commit()
 
     return process
 
@@ -242,24 +246,25 @@ def hourly_handler(spark: SparkSession, root: str, k: int = 10):
     The report at ``h`` reads dates in ``[h - 1h, h]``, so a touched unit
     ``u`` re-opens the reports at ``u`` and ``u + 1h``.
     """
-    store, table = f"{root}/store", f"{root}/hours"
+    table = f"{root}/hours"
     hour = 3_600
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        store = UnitStore(spark, f"{root}/store", batch_id)
         date = bucket_end("ts", B.HASHTAGS.batch_seconds)
         unit = F.unix_seconds(ceil_to(date, hour))
         tags = K.first_hashtags(decode(batch)).persist()
         try:
             units = V.touched_units(tags, unit)
             if not units:
+                store.commit()
                 return
-            V.store_contributions(_hashtag_partials(tags, unit, date.alias("date")), batch_id,
-                                  store)
+            store.add(_hashtag_partials(tags, unit, date.alias("date")), units)
         finally:
             tags.unpersist()
         anchors = sorted({u + d for u in units for d in (0, hour)})
         needed = sorted({a - d for a in anchors for d in (0, hour)})
-        stored = V.read_units(spark, store, needed)
+        stored = store.read(needed)
         counts = stored.groupBy("date", "hashtag").agg(F.sum("n").alias("total_hashtag"))
         board = B.top_k_per_batch(counts, "hashtag", "total_hashtag")
         d = F.col("date")
@@ -274,6 +279,7 @@ def hourly_handler(spark: SparkSession, root: str, k: int = 10):
         V.replace_units(spark, {table: top.select(
             "unit", F.timestamp_seconds("unit").alias("anchor"), "rank", "hashtag",
             "total_global")}, anchors)
+        store.commit()
 
     return process
 

@@ -5,8 +5,8 @@ leaderboard tables (hashtags and keywords on the fast lane, authors and the
 watchlist on the slow lane). With an intake cap, a unit is one cap window and
 the store keeps one row per message (``seq, ts`` and its labels), because the
 cap decides which messages count by ``(ts, seq)`` order over the whole window.
-Once a window is full, the place of its last admitted message is kept, and messages
-behind it are neither stored nor read again.
+Once a window is full, it is closed behind its last admitted message: messages behind that
+are neither stored nor read again.
 Without a cap (a consumer of an already-capped topic), the store keeps
 per-batch partial counts, which are additive.
 
@@ -29,6 +29,7 @@ from buzzboard.operators.intake import last_admitted
 from buzzboard.settings import FAST_LANE, SLOW_LANE, Lane
 from buzzboard.sources.tables import board_schema, read_existing
 from buzzboard.streaming import views as V
+from buzzboard.streaming.unit_store import UnitStore
 
 
 @dataclass(frozen=True)
@@ -80,29 +81,22 @@ def contributions(job: LaneJob, posts: DataFrame, terms: K.Terms) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")))
 
 
-def up_to_cuts(rows: DataFrame, cuts: DataFrame | None) -> DataFrame:
-    """``rows`` without messages behind the last one that their full window admits.
+def full_windows(job: LaneJob, kept: DataFrame, units: list[int]) -> dict[int, tuple[int, int]]:
+    """Per unit that offers more messages than the cap, the last one it admits.
 
-    A message behind ``cap`` others of its window can never be admitted later, so it need not
-    be stored or read again.
+    The message is named by the microseconds of its ``ts`` and its ``seq``. ``units`` are all
+    units of ``kept``.
     """
-    if cuts is None:
-        return rows
-    first = cuts.groupBy("unit").agg(F.min("last").alias("_last"))
-    behind = F.struct("ts", "seq") > F.col("_last")
-    return rows.join(first, "unit", "left").where(~F.coalesce(behind, F.lit(False))).drop("_last")
-
-
-def full_windows(job: LaneJob, kept: DataFrame) -> DataFrame | None:
-    """``(unit, last)`` of the stored units that offer more messages than the cap."""
     messages = kept.where(F.col("analytic").isNull()).select("unit", "seq", "ts")
     offered = messages.groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
     over = [r["unit"] for r in offered.where(F.col("n") > job.cap).collect()]
     if not over:
-        return None
+        return {}
     last = last_admitted(messages.where(F.col("unit").isin(over)), job.unit_seconds, job.cap,
-                         len(over))
-    return last.select(F.unix_seconds("window_end").alias("unit"), "last")
+                         len(units))
+    return {r["unit"]: (r["us"], r["seq"]) for r in last.select(
+        F.unix_seconds("window_end").alias("unit"), F.unix_micros("last.ts").alias("us"),
+        "last.seq").collect()}
 
 
 def unit_counts(job: LaneJob, kept: DataFrame) -> DataFrame:
@@ -126,7 +120,6 @@ def board_rows(job: LaneJob, counts: DataFrame, board: B.Board, k: int = 10) ->
 def lane_paths(root: str, job: LaneJob) -> dict[str, str]:
     paths = {b.name: f"{root}/{b.name}" for b in job.boards}
     paths["store"] = f"{root}/store"
-    paths["cuts"] = f"{root}/cuts"
     paths["checkpoint"] = f"{root}/checkpoint"
     return paths
 
@@ -141,27 +134,22 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
     paths = lane_paths(root, job)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        store = UnitStore(spark, paths["store"], batch_id)
         posts = decode(batch).persist()
         try:
             units = V.touched_units(posts, _unit(F.col("ts"), job.unit_seconds))
             if not units:
+                store.commit()
                 return
-            cuts = V.read_units(spark, paths["cuts"], units) if job.cap is not None else None
-            V.store_contributions(up_to_cuts(contributions(job, posts, terms), cuts), batch_id,
-                                  paths["store"])
+            store.add(contributions(job, posts, terms), units)
         finally:
             posts.unpersist()
-        kept = V.read_units(spark, paths["store"], units)
-        if kept is None:
-            return
+        kept = store.read(units)
         if job.cap is not None:
-            full = full_windows(job, up_to_cuts(kept, cuts))
-            if full is not None:
-                V.store_contributions(full, batch_id, paths["cuts"])
-                # Joined to the stored rows, not to those cut before: Spark takes two reads of
-                # one folder in a query for the same, even if files were added in between.
-                cuts = V.read_units(spark, paths["cuts"], units)
-            kept = up_to_cuts(kept, cuts)
+            full = full_windows(job, kept, units)
+            if full:
+                store.close(full)
+                kept = store.read(units)
         counts = unit_counts(job, kept).persist()
         results = {paths[b.name]: board_rows(job, counts, b) for b in job.boards}
         board_of = {paths[b.name]: b.name for b in job.boards}
@@ -170,6 +158,7 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
             V.replace_units(spark, results, units, hook)
         finally:
             counts.unpersist()
+        store.commit()
 
     return process
 

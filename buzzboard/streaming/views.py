@@ -1,12 +1,8 @@
 """Incrementally maintained views over a stream, safe under replays and late rows.
 
-A view is maintained in two tables under one root folder:
+A view is maintained in two kinds of tables under one root folder:
 
-- a contribution store, partitioned by ``(day, batch_id)``: what each
-  micro-batch adds, written with a dynamic partition overwrite so that a
-  replayed micro-batch (``foreachBatch`` is at-least-once) replaces its own
-  files instead of adding a second copy; rows are sorted by ``unit`` so that
-  reads of a few units skip the other row groups;
+- a store of what each micro-batch adds (see ``unit_store``);
 - result tables partitioned by ``day``: for every unit a micro-batch
   touches, the result is recomputed from the whole store of that unit; the
   touched days are rewritten with their untouched units carried over. Day
@@ -54,19 +50,6 @@ def touched_units(df: DataFrame, unit: Column) -> list:
                   if r["unit"] is not None)
 
 
-def store_contributions(contrib: DataFrame, batch_id: int, store_path: str) -> None:
-    """Write one micro-batch's contributions.
-
-    ``contrib`` must carry a ``unit`` column (epoch seconds). The write
-    replaces the ``(day, batch_id)`` partitions, so a replay of the same batch
-    is a no-op.
-    """
-    rows = (contrib.withColumn("day", _day(F.col("unit")))
-                   .withColumn("batch_id", F.lit(int(batch_id)))
-                   .hint("rebalance", "day").sortWithinPartitions("unit"))
-    sinks.replace_partitions(rows, store_path, ["day", "batch_id"])
-
-
 def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:
     """Folders of the given day partitions that exist."""
     folders = [f"{table.rstrip('/')}/day={d.isoformat()}" for d in days]
@@ -74,33 +57,13 @@ def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[st
 
 
 def _read_days(spark: SparkSession, table: str, days: Sequence[date]) -> DataFrame | None:
-    """The given day partitions of a table, listing only their folders.
-
-    The table gains folders with every micro-batch, so it is never listed as a
-    whole; the day folders are named directly.
-    """
+    """The given day partitions of a table, listing only their folders."""
     paths = _day_paths(spark, table, days)
     if not paths:
         return None
     return spark.read.option("basePath", table).parquet(*paths)
 
 
-def read_units(spark: SparkSession, store_path: str, units: Sequence,
-               before_batch: int | None = None) -> DataFrame | None:
-    """The stored contributions of the given units (only their days are listed).
-
-    None when nothing is stored for their days. ``before_batch`` leaves out what that
-    micro-batch and later ones stored.
-    """
-    days = [_date_of(d) for d in sorted({u // 86_400 for u in units})]
-    stored = _read_days(spark, store_path, days)
-    if stored is None:
-        return None
-    if before_batch is not None:
-        stored = stored.where(F.col("batch_id") < before_batch)
-    return stored.where(F.col("unit").isin(list(units))).drop("batch_id", "day")
-
-
 def _date_of(day_number: int) -> date:
     return date(1970, 1, 1) + timedelta(days=int(day_number))
 
