@@ -11,19 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-_END = "end of message"
-
-
 def parse(value: Column | str) -> Column:
     """The message as a VARIANT, or null when it is not exactly one JSON document.
 
     The parser stops after the first document and ignores what follows. So the message is
-    parsed as the first item of a list whose second item must then be the closing text.
+    parsed as the first item of a list, whose second item must then be the hash of the whole
+    message. No message can contain its own hash, so none can close the list itself.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    both = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
-    closed = F.try_variant_get(both, "$[1]", "string") == F.lit(_END)
-    return F.when(closed, F.variant_get(both, "$[0]", "variant"))
+    mark = F.xxhash64(raw)
+    both = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark,
+                  F.variant_get(both, "$[0]", "variant"))
 
 
 def is_valid_json(doc: Column) -> Column:

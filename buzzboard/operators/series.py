@@ -14,6 +14,7 @@ anchor. Instead every stored row is sent to the anchors whose range holds it:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -62,13 +63,13 @@ def _divided(value: Column, by: Column) -> Column:
     return F.floor((value - F.pmod(value, by)) / by)
 
 
-def anchored_reports(anchors: DataFrame, rows: DataFrame, lookbacks: dict[str, timedelta],
-                     k: int = REPORT_TOP_K) -> DataFrame:
-    """Top ``k`` labels of a board in ``[anchor - lookback, anchor]`` per board and anchor.
+def anchored_sums(anchors: DataFrame, rows: DataFrame, lookbacks: dict[str, timedelta],
+                  measures: Sequence[str]) -> DataFrame:
+    """``measures`` summed per label over ``[anchor - lookback, anchor]``, per board and anchor.
 
     ``anchors`` holds ``(board, anchor)``, of which duplicates are answered once, and ``rows``
-    the stored counts of all boards, ``(board, date, label, total)``. ``lookbacks`` has the
-    lookback of each board. Returns ``(board, anchor, rank, label, total)``.
+    has ``board, date, label`` and the measures. ``lookbacks`` has the lookback of each board.
+    Returns ``board, anchor, label`` and the measures.
     """
     back = F.element_at(F.create_map(*[F.lit(x) for name, lookback in lookbacks.items()
                                        for x in (name, _micros(lookback))]), F.col("board"))
@@ -86,19 +87,28 @@ def anchored_reports(anchors: DataFrame, rows: DataFrame, lookbacks: dict[str, t
         _cells(_ROWS, F.array("_before", "_last")), _cells(_SHORT, short),
         _cells(_WIDE, F.sequence(low, high - 1)))))
     own = F.col("_own")
-    sums = (rows.where("label IS NOT NULL")
-                .withColumn("_own", _divided(F.unix_micros("date"), length))
-                .select("board", "label", "total", "date", F.inline(F.concat(
+    sums = (rows.withColumn("_own", _divided(F.unix_micros("date"), length))
+                .select("board", "label", *measures, "date", F.inline(F.concat(
                     _cells(_ROWS, F.array(own)), _cells(_SHORT, F.array(own)),
                     _cells(_WIDE, F.array(F.floor(own / wide))))))
                 .join(needed.select("board", "kind", "cell").distinct(),
                       ["board", "kind", "cell"], "left_semi")
                 .groupBy("board", "kind", "cell", "label",
                          F.when(F.col("kind") == _ROWS, F.unix_micros("date")).alias("_date"))
-                .agg(F.sum("total").alias("total")))
-    totals = (needed.join(sums, ["board", "kind", "cell"])
-                    .where("_date IS NULL OR _date BETWEEN _from AND _to")
-                    .groupBy("board", "anchor", "label")
-                    .agg(F.sum("total").cast("bigint").alias("total")))
+                .agg(*[F.sum(m).alias(m) for m in measures]))
+    return (needed.join(sums, ["board", "kind", "cell"])
+                  .where("_date IS NULL OR _date BETWEEN _from AND _to")
+                  .groupBy("board", "anchor", "label")
+                  .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
+
+
+def anchored_reports(anchors: DataFrame, rows: DataFrame, lookbacks: dict[str, timedelta],
+                     k: int = REPORT_TOP_K) -> DataFrame:
+    """Top ``k`` labels of a board in ``[anchor - lookback, anchor]`` per board and anchor.
+
+    ``rows`` are the stored counts of all boards, ``(board, date, label, total)``. Returns
+    ``(board, anchor, rank, label, total)``.
+    """
+    totals = anchored_sums(anchors, rows.where("label IS NOT NULL"), lookbacks, ("total",))
     return ranked(totals, "label", "total", ["board", "anchor"], k).select(
         "board", "anchor", "rank", "label", "total")

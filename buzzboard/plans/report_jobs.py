@@ -11,6 +11,7 @@ from buzzboard.functions.time import parse_anchor
 from buzzboard.operators import reports as R
 from buzzboard.operators import requests as Q
 from buzzboard.operators.boards import AUTHORS, BOARDS, HASHTAGS, KEYWORDS, WATCHLIST, Board
+from buzzboard.operators.certainty import certain_answers
 from buzzboard.operators.reports import ranked
 from buzzboard.settings import ALL_TIME_TOP_K, ALL_TIME_WATCHLIST_TOP_K
 from buzzboard.sources import sinks
@@ -122,6 +123,12 @@ def report_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.answer(valid, stored)
 
 
+def certain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid stored request answered, with the keys that are certain to belong there."""
+    valid = validate_report_requests(spark, data_dir).where(F.col("reason").isNull())
+    return certain_answers(valid, {b.name: stored_board(spark, data_dir, b) for b in BOARDS})
+
+
 def write_request_answers(spark: SparkSession, data_dir: str, answers_path: str,
                           rejects_path: str) -> None:
     """Write the answers table and the rejected requests with their reasons."""
@@ -220,7 +227,7 @@ SELECT request_id, board_name, anchor,
        CASE WHEN board_name IS NULL THEN 'board' WHEN anchor IS NULL THEN 'anchor' END AS reason
 FROM validated"""
 
-REQUEST_ANSWERS_SQL = f"""WITH {_VALIDATED_REQUESTS_CTE},
+_ASKED_BOARDS_CTE = f"""{_VALIDATED_REQUESTS_CTE},
 stored AS (
   SELECT 'hashtags' AS board, hashtag AS label, date, total_hashtag AS total FROM hashtag_history
   UNION ALL SELECT 'keywords', text, date, total_text FROM keyword_history
@@ -232,7 +239,9 @@ ok AS (
          CASE WHEN board_name IN ('hashtags', 'keywords') THEN INTERVAL 1 HOUR
               ELSE INTERVAL 1 DAY END AS lookback
   FROM validated WHERE board_name IS NOT NULL AND anchor IS NOT NULL
-),
+)"""
+
+REQUEST_ANSWERS_SQL = f"""WITH {_ASKED_BOARDS_CTE},
 sums AS (
   SELECT request_id, label, CAST(sum(total) AS BIGINT) AS total
   FROM ok JOIN stored s ON s.board = ok.board_name
@@ -242,3 +251,25 @@ sums AS (
 SELECT request_id, CAST(rank AS INTEGER) AS rank, label, total FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total DESC, label) AS rank
   FROM sums) WHERE rank <= 10"""
+
+CERTAIN_ANSWERS_SQL = f"""WITH {_ASKED_BOARDS_CTE},
+once AS (SELECT DISTINCT * FROM stored),
+dates AS (SELECT board, date, CASE WHEN count(*) >= 10 THEN min(total) ELSE 0 END AS low
+          FROM once GROUP BY 1, 2),
+keys AS (SELECT board, date, label, sum(total) AS total, any_value(low) AS low
+         FROM once JOIN dates USING (board, date) WHERE label IS NOT NULL GROUP BY 1, 2, 3),
+hiding AS (SELECT request_id, sum(low) AS hidden FROM ok JOIN dates d ON d.board = ok.board_name
+           AND d.date BETWEEN ok.anchor - ok.lookback AND ok.anchor GROUP BY 1),
+limits AS (
+  SELECT request_id, label, sum(total) AS total, any_value(hidden) AS hidden,
+         sum(total) + any_value(hidden) - sum(low) AS most
+  FROM ok JOIN hiding USING (request_id) JOIN keys s ON s.board = ok.board_name
+       AND s.date BETWEEN ok.anchor - ok.lookback AND ok.anchor
+  GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total DESC, label) AS rank
+           FROM limits)
+SELECT r.request_id, CAST(r.rank AS INTEGER) AS rank, r.label, CAST(r.total AS BIGINT) AS total,
+       r.total > r.hidden AND count(*) FILTER (o.label <> r.label AND o.most >= r.total) < 10
+         AS certain
+FROM ranked r JOIN limits o USING (request_id) WHERE r.rank <= 10
+GROUP BY r.request_id, r.rank, r.label, r.total, r.hidden"""

@@ -9,6 +9,7 @@ import pytest
 from buzzboard.plans import board_jobs as BJ
 from buzzboard.plans import feed_jobs as FJ
 from buzzboard.plans import history_jobs as HJ
+from buzzboard.plans import insight_jobs as IN
 from buzzboard.plans import intake_jobs as IJ
 from buzzboard.plans import report_jobs as RJ
 from buzzboard.plans import story_jobs as TS
@@ -55,6 +56,8 @@ BATCH_CASES = {
     "four_board_snapshot": (RJ.four_board_snapshot, RJ.FOUR_BOARDS_AT_0030_SQL),
     "validate_report_requests": (RJ.validate_report_requests, RJ.VALIDATED_REQUESTS_SQL),
     "report_requests_batch": (RJ.report_requests_batch, RJ.REQUEST_ANSWERS_SQL),
+    "certain_reports": (RJ.certain_reports, RJ.CERTAIN_ANSWERS_SQL),
+    "delete_notice_authors": (IN.delete_notice_authors, IN.NOTICE_AUTHORS_SQL),
     "hashtags_trailing_hour": (TJ.hashtags_trailing_hour, TJ.HASHTAGS_TRAILING_HOUR_SQL),
     "keywords_trailing_hour": (TJ.keywords_trailing_hour, TJ.KEYWORDS_TRAILING_HOUR_SQL),
     "authors_trailing_day": (TJ.authors_trailing_day, TJ.AUTHORS_TRAILING_DAY_SQL),

@@ -12,6 +12,7 @@ from buzzboard.functions import json as J
 from buzzboard.operators import boards as B
 from buzzboard.operators.reports import stored_bounds
 from buzzboard.operators.sketches import approx_top
+from buzzboard.plans import feed_jobs as FJ
 from buzzboard.plans.history_jobs import replace_dates
 from buzzboard.settings import Lane
 from buzzboard.sources.tables import board_schema, read_existing
@@ -30,6 +31,17 @@ def test_a_message_is_exactly_one_document(spark, value, one):
     assert row["found"] is one
 
 
+def test_a_message_cannot_close_its_own_list(spark, scratch):
+    # Messages made up for the test, each a post followed by what looks like an end.
+    values = ['{"id":1},"end of message"', '{"id":2},"end of message"] junk', '{"id":3},0',
+              '{"id":4},0] junk', '{"id":5},-1,', '{"id":6}']
+    folder = write_folder(spark, scratch, feed_rows(values))
+    assert [r["post_id"] for r in FJ.decode_feed(spark, folder).orderBy("seq").collect()] == [
+        None, None, None, None, None, 6]
+    assert {r["reason"] for r in FJ.quarantine_bad_messages(spark, folder).collect()} == {"not_json"}
+    assert [r["value"] for r in FJ.publish_posts_json(spark, folder).collect()] == ['{"id":6}']
+
+
 def test_a_damaged_day_raises_and_is_left_alone(spark, scratch):
     table = os.path.join(scratch, "damaged")
     rows = lambda unit, n: spark.createDataFrame([(unit, n)], "unit bigint, n int")
