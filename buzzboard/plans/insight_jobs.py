@@ -11,7 +11,9 @@ from buzzboard.functions import json as J
 from buzzboard.operators import boards as B
 from buzzboard.operators import keys as K
 from buzzboard.operators.bursts import hashtag_bursts as bursts
-from buzzboard.operators.decode import decode
+from buzzboard.operators.decode import decode, post_texts
+from buzzboard.operators.hashtag_forms import (merged_spellings, split_hashtags, tag_lists,
+                                               text_words)
 from buzzboard.operators.names import names_at
 from buzzboard.operators.objects import first_tag, object_fields
 from buzzboard.operators.phrases import known_phrases, phrase_counts
@@ -68,6 +70,18 @@ def delete_notice_authors(spark: SparkSession, data_dir: str) -> DataFrame:
                     names.where("account_id IS NOT NULL AND name IS NOT NULL"))
 
 
+def merge_hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag of the feed with its posts, and the main spelling of its variants."""
+    return merged_spellings(tag_lists(decode(read_feed(spark, data_dir))))
+
+
+def hashtag_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag of the feed split into words that the feed's texts use."""
+    posts = decode(read_feed(spark, data_dir))
+    return split_hashtags(tag_lists(posts).select(F.explode("tags").alias("hashtag")),
+                          text_words(post_texts(posts)))
+
+
 # Reference SQL (DuckDB), used by the tests.
 def _integer(path: str) -> str:
     return (f"CASE WHEN json_type(value, '{path}') IN ('BIGINT', 'UBIGINT') "

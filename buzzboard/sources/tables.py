@@ -53,11 +53,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message feed, one row per delivered message.
 
     Decoding takes one task per row group. For a feed stored as a few large row groups,
-    the session setting ``buzzboard.feed.tasks`` spreads the messages over that many tasks,
+    the session setting ``spark.buzzboard.feed.tasks`` spreads the messages over that many tasks,
     at the price of a shuffle; it is unset by default.
     """
     feed = spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "feed_messages"))
-    tasks = spark.conf.get("buzzboard.feed.tasks", None)
+    tasks = spark.conf.get("spark.buzzboard.feed.tasks", None)
     return feed.repartition(int(tasks), "seq") if tasks else feed
 
 
