@@ -89,6 +89,11 @@ def admitted_in_one_pass(feed: DataFrame, lane: Lane) -> DataFrame:
     Copies of one message (equal ``ts`` and ``seq``) are admitted together.
     """
     last = stored(last_admitted(feed, lane.cap_window_seconds, lane.cap), "last-admitted")
+    return admitted_up_to(feed, last, lane)
+
+
+def admitted_up_to(feed: DataFrame, last: DataFrame, lane: Lane) -> DataFrame:
+    """The messages up to the last one that their window admits, see ``last_admitted``."""
     rows = feed.withColumn("window_end", bucket_end("ts", lane.cap_window_seconds))
     return (rows.join(last, "window_end").where(F.struct("ts", "seq") <= F.col("last"))
                 .select(*feed.columns))
@@ -99,11 +104,12 @@ def cap_lane(feed: DataFrame, lane: Lane) -> DataFrame:
     return cap_per_interval(feed, lane.cap_window_seconds, lane.cap)
 
 
-def recorded(rows: DataFrame, ranges: DataFrame, block: int = 4096) -> DataFrame:
+def recorded(rows: DataFrame, ranges: DataFrame, block: int = 4096,
+             missing: bool = False) -> DataFrame:
     """The ``rows`` whose position lies in some range ``(shard, from_pos, until_pos)``.
 
     Ranges are cut into blocks of positions, so that rows and ranges meet by equality; a
-    row is kept once however many ranges hold it.
+    row is kept once however many ranges hold it. With ``missing``, the rows in no range.
     """
     numbers = F.sequence(F.floor(F.col("from_pos") / block),
                          F.floor((F.col("until_pos") - 1) / block))
@@ -112,7 +118,7 @@ def recorded(rows: DataFrame, ranges: DataFrame, block: int = 4096) -> DataFrame
                             F.explode(numbers).alias("_block")))
     held = ((F.col("shard") == F.col("_shard")) & (F.floor(F.col("pos") / block) == F.col("_block"))
             & (F.col("pos") >= F.col("from_pos")) & (F.col("pos") < F.col("until_pos")))
-    return rows.join(pieces, held, "left_semi")
+    return rows.join(pieces, held, "left_anti" if missing else "left_semi")
 
 
 def lane_lag(feed: DataFrame, commits: DataFrame, lane: Lane) -> DataFrame:

@@ -143,8 +143,7 @@ def replace_dates(spark: SparkSession, rows: DataFrame, board: B.Board, table_pa
     Day partitions touched by the range are rewritten whole: their rows
     outside the range are kept, their rows inside it replaced by ``rows``.
     A day that is left without rows is overwritten with an empty file.
-    The merged partitions are checkpointed before the overwrite so that the
-    job never reads files it is replacing. A rerun writes the same table.
+    A rerun writes the same table.
     """
     new = B.from_labelled(board, rows).withColumn("day", utc_day("date"))
     in_range = F.lit(True)
@@ -159,7 +158,15 @@ def replace_dates(spark: SparkSession, rows: DataFrame, board: B.Board, table_pa
     existing = existing.withColumn("day", utc_day("date"))
     days = new.select("day").union(existing.where(in_range).select("day")).distinct()
     kept = existing.where(~in_range).join(days, "day", "left_semi")
-    merged = kept.unionByName(new.select(*kept.columns)).checkpoint(eager=True)
+    rewrite_days(kept.unionByName(new.select(*kept.columns)), days, table_path)
+
+
+def rewrite_days(rows: DataFrame, days: DataFrame, table_path: str) -> None:
+    """Make ``rows`` the whole content of ``days`` in a day-partitioned table.
+
+    ``rows`` may be read from that table: they are checkpointed first.
+    """
+    merged = rows.checkpoint(eager=True)
     emptied = days.join(merged.select("day").distinct(), "day", "left_anti").collect()
     sinks.replace_partitions(merged, table_path, ["day"])
     for row in emptied:
@@ -194,16 +201,22 @@ WHERE date NOT IN (SELECT date FROM hashtag_board)
 UNION ALL SELECT hashtag, date, total_hashtag FROM hashtag_board"""
 
 
-def _lane_sql(window: int, cap: int, boards: str) -> str:
-    admitted = capped_feed_cte("admitted", window, cap)
-    decoded = DECODED_FEED_CTE.replace("FROM feed_messages f", "FROM admitted f")
-    return f"WITH {admitted},{decoded},{occurrence_ctes()},{board_ctes()}\n{boards}"
-
-
-FAST_LANE_BOARDS_SQL = _lane_sql(600, 20_000, """
+_FAST_BOARDS = """
 SELECT 'hashtags' AS board, date, hashtag AS label, total_hashtag AS total FROM hashtag_board
-UNION ALL SELECT 'keywords', date, text, total_text FROM keyword_board""")
+UNION ALL SELECT 'keywords', date, text, total_text FROM keyword_board"""
 
-SLOW_LANE_BOARDS_SQL = _lane_sql(3_600, 90_000, """
+_SLOW_BOARDS = """
 SELECT 'authors' AS board, date, user_name AS label, total_participant AS total FROM author_board
-UNION ALL SELECT 'watchlist', date, words, total_word FROM watch_board""")
+UNION ALL SELECT 'watchlist', date, words, total_word FROM watch_board"""
+
+
+def lane_boards_sql(lane: Lane, counted: str = "true") -> str:
+    """The lane's boards from those admitted messages ``f`` that ``counted`` holds for."""
+    admitted = capped_feed_cte("admitted", lane.cap_window_seconds, lane.cap)
+    decoded = DECODED_FEED_CTE.replace("FROM feed_messages f", f"FROM admitted f WHERE {counted}")
+    boards = _FAST_BOARDS if lane is FAST_LANE else _SLOW_BOARDS
+    return f"WITH {admitted},{decoded},{occurrence_ctes()},{board_ctes()}\n{boards}"
+
+
+FAST_LANE_BOARDS_SQL = lane_boards_sql(FAST_LANE)
+SLOW_LANE_BOARDS_SQL = lane_boards_sql(SLOW_LANE)

@@ -12,6 +12,7 @@ from buzzboard.operators import boards as B
 from buzzboard.operators import keys as K
 from buzzboard.operators.bursts import hashtag_bursts as bursts
 from buzzboard.operators.decode import decode, post_texts
+from buzzboard.operators.forecast import hashtag_forecasts
 from buzzboard.operators.hashtag_forms import (merged_spellings, split_hashtags, tag_lists,
                                                text_words)
 from buzzboard.operators.names import names_at
@@ -52,6 +53,11 @@ def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts(K.first_hashtags(decode(read_feed(spark, data_dir))))
 
 
+def hashtag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hashtag's expected posts in the coming hour, and past forecasts beside what came."""
+    return hashtag_forecasts(K.first_hashtags(decode(read_feed(spark, data_dir))))
+
+
 def watch_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per batch that name a watch term, or a known hashtag in plain words."""
     phrases = known_phrases(read_watch_terms(spark, data_dir),
