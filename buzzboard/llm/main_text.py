@@ -50,31 +50,45 @@ class Block(NamedTuple):
     main: bool
 
 
+class _Element(NamedTuple):
+    """An open element, with what it and those around it say about the text inside."""
+
+    tag: str
+    above: tuple[str, ...]
+    near: str
+    main: bool
+
+
 class _PageReader(HTMLParser):
+    """Takes time in proportion to the page, however many elements are left open."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, tuple[str, ...], bool]] = []
+        self._open = [_Element("", (), "none", False)]
+        #: Where in ``_open`` each tag stands, in ascending order.
+        self._places: dict[str, list[int]] = {}
         self._text: list[str] = []
         self._linked = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            above = tuple(dict.fromkeys(f for _, features, _ in self._open for f in features))
-            near = next((t for t, _, _ in reversed(self._open) if t in BLOCK_TAGS), "none")
-            self.blocks.append(Block(text, (*above, "in " + near),
-                                     min(1.0, self._linked / len(text)),
-                                     any(main for _, _, main in self._open)))
+            inner = self._open[-1]
+            self.blocks.append(Block(text, (*inner.above, "in " + inner.near),
+                                     min(1.0, self._linked / len(text)), inner.main))
         self._text, self._linked = [], 0
 
+    def _last(self, tags: frozenset | set) -> int:
+        """Place of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self._places[t][-1] for t in tags if self._places.get(t)), default=0)
+
     def _close(self, tags: frozenset | set, within: frozenset | set = frozenset()) -> None:
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] in tags:
-                del self._open[place:]
-                return
-            if self._open[place][0] in within:
-                return
+        place = self._last(tags)
+        if place > self._last(within):
+            for element in self._open[place:]:
+                self._places[element.tag].pop()
+            del self._open[place:]
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -92,7 +106,12 @@ class _PageReader(HTMLParser):
             names = re.findall(r"[a-z]+", " ".join(
                 given.get(a) or "" for a in ("class", "id", "role", "itemprop")).lower())
             tags = () if tag in ("html", "body") else (f"<{tag}>",)
-            self._open.append((tag, (*tags, *names), "data-main" in given))
+            outer = self._open[-1]
+            new = [f for f in dict.fromkeys((*tags, *names)) if f not in outer.above]
+            self._places.setdefault(tag, []).append(len(self._open))
+            self._open.append(_Element(tag, (*outer.above, *new) if new else outer.above,
+                                       tag if tag in BLOCK_TAGS else outer.near,
+                                       outer.main or "data-main" in given))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -103,10 +122,10 @@ class _PageReader(HTMLParser):
         self._close({tag})
 
     def handle_data(self, data):
-        if any(t in HIDDEN_TAGS for t, _, _ in self._open):
+        if self._last(HIDDEN_TAGS):
             return
         self._text.append(data)
-        if any(t == "a" for t, _, _ in self._open):
+        if self._places.get("a"):
             self._linked += len(data.strip())
 
 
