@@ -1,7 +1,7 @@
 """Exact top-k search among binary codes by incremental multi-index hashing.
 
-A code of 64 bits is cut into segments, and the codes of each partition are indexed by the
-value of every segment. For a query the segments are searched at growing radii: values
+A code has one bit per component of its vector, in words of 64. It is cut into segments, and the
+codes of each partition are indexed by the value of every segment. For a query the segments are searched at growing radii: values
 that differ in 0, 1, 2 ... bits. Codes at distance ``d`` agree with the query up to
 ``d // segments`` bits in some segment, so once radius ``r`` is searched everything nearer than
 ``segments * (r + 1)`` has been seen; the search ends when the k-th distance found is.
@@ -9,7 +9,8 @@ What the partitions find is merged by distance and id.
 
 Defined results: neighbours are ordered by distance, ties by id, and never contain the query's
 own row; with fewer than k other rows all are returned. A null id or vector leaves a row out; a
-null component counts as not positive. Rows that repeat an id are one row.
+null component counts as not positive, and so do those that a shorter vector lacks. Rows that repeat
+an id and code are one row. An empty table has no neighbours.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,20 +28,33 @@ from buzzboard.sources.scratch import stored
 from buzzboard.sources.tables import table_path
 
 K = 10
-#: Different query codes that are sent to all tasks at a time (half a megabyte).
+#: Words of different query codes that are sent to all tasks at a time (half a megabyte).
 QUERY_BLOCK = 1 << 16
 _BITS = 64
+_CODE = "array<bigint>"
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code of a vector: bit i tells whether component i is positive.
+    """The code of a vector: bit ``i % 64`` of word ``i // 64`` tells if component i is positive."""
+    def word(number: Column) -> Column:
+        bits = F.transform(F.slice(vector, number * _BITS + 1, F.lit(_BITS)), lambda x, i: F.when(
+            x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(
+            F.lit(0).cast("long")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
-    Further components are folded in: component i + 64 flips bit i when positive.
-    """
-    bits = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.pmod(i, F.lit(_BITS)))).otherwise(
-        F.lit(0).cast("long")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    words = F.sequence(F.lit(0), F.floor((F.size(vector) - 1) / _BITS).cast("int"))
+    return F.when(F.size(vector) > 0, F.transform(words, word)).when(
+        vector.isNotNull(), F.array().cast(_CODE))
+
+
+def _matrix(codes: pa.Array, words: int) -> np.ndarray:
+    """One row per code; codes with fewer words are filled up with zeros."""
+    lengths = codes.value_lengths().to_numpy()
+    matrix = np.zeros((len(codes), words), np.uint64)
+    rows = np.repeat(np.arange(len(codes)), lengths)
+    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    matrix[rows, np.arange(len(rows)) - first] = codes.flatten().to_numpy().view(np.uint64)
+    return matrix
 
 
 class SegmentIndex:
@@ -48,18 +63,23 @@ class SegmentIndex:
     def __init__(self, codes: np.ndarray):
         self.codes = codes
         width = min(16, max(8, int(np.log2(max(2, len(codes))))))
-        self.segments = -(-_BITS // width)
-        edges = np.linspace(0, _BITS, self.segments + 1).astype(int)
+        edges = np.linspace(0, _BITS, -(-_BITS // width) + 1).astype(int).tolist()
         self._parts = []
-        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            values = self._value(codes, low, high)
-            starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << high - low))])
-            self._parts.append((low, high, np.argsort(values, kind="stable"), starts))
+        for word in range(codes.shape[1]):
+            for low, high in zip(edges, edges[1:]):
+                values = self._value(codes[:, word], low, high)
+                # A segment that is the same in all codes tells none of them apart.
+                if self._parts and values.min() == values.max():
+                    continue
+                starts = np.concatenate([[0], np.cumsum(np.bincount(values,
+                                                                    minlength=1 << high - low))])
+                self._parts.append((word, low, high, np.argsort(values, kind="stable"), starts))
+        self.segments = len(self._parts)
         self._flips: dict[tuple[int, int], np.ndarray] = {}
 
     @staticmethod
-    def _value(codes, low: int, high: int):
-        return (codes >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
+    def _value(words, low: int, high: int):
+        return (words >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
 
     def _masks(self, bits: int, radius: int) -> np.ndarray:
         if (bits, radius) not in self._flips:
@@ -67,7 +87,7 @@ class SegmentIndex:
                 [sum(1 << b for b in some) for some in combinations(range(bits), radius)], np.int64)
         return self._flips[bits, radius]
 
-    def nearest(self, query: np.uint64, enough: int, counts: np.ndarray
+    def nearest(self, query: np.ndarray, enough: int, counts: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray]:
         """Places and distances of the codes that hold the ``enough`` nearest rows.
 
@@ -76,8 +96,8 @@ class SegmentIndex:
         """
         seen, found = np.zeros(len(self.codes), bool), []
         for radius in range(_BITS):
-            for low, high, order, starts in self._parts:
-                values = self._value(query, low, high) ^ self._masks(high - low, radius)
+            for word, low, high, order, starts in self._parts:
+                values = self._value(query[word], low, high) ^ self._masks(high - low, radius)
                 begin, size = starts[values], starts[values + 1] - starts[values]
                 shift = np.repeat(begin - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
                 met = order[np.arange(len(shift)) + shift]
@@ -85,7 +105,7 @@ class SegmentIndex:
                 seen[met] = True
                 found.append(met)
             places = np.concatenate(found)
-            far = np.bitwise_count(self.codes[places] ^ query)
+            far = np.bitwise_count(self.codes[places] ^ query).sum(axis=1, dtype=np.int32)
             covered = self.segments * (radius + 1) - 1
             if counts[places[far <= covered]].sum() >= enough or seen.all():
                 break
@@ -95,27 +115,31 @@ class SegmentIndex:
         return places[far <= last], far[far <= last]
 
 
-def _partition_search(queries: np.ndarray, k: int):
+def _partition_search(queries: list[list[int]], k: int):
     """A task that finds the k + 1 nearest rows of its partition for each query code."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if not parts:
+        parts = [b for b in batches if b.num_rows]
+        if not parts or not queries:
             return
-        ids, codes = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((ids, codes))
-        ids, codes = ids[order], codes[order].view(np.uint64)
-        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        asked = pa.array(queries, pa.list_(pa.int64()))
+        words = max(1, *(pc.max(c.value_lengths()).as_py()
+                         for c in (asked, *(b.column(1) for b in parts))))
+        ids = np.concatenate([b.column(0).to_numpy() for b in parts])
+        codes = np.concatenate([_matrix(b.column(1), words) for b in parts])
+        order = np.lexsort((ids, *codes.T))
+        ids, codes = ids[order], codes[order]
+        starts = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]).any(axis=1)]))
         counts = np.minimum(np.diff(np.concatenate([starts, [len(codes)]])), k + 1)
         index = SegmentIndex(codes[starts])
-        for query in queries.view(np.uint64):
+        for place, query in enumerate(_matrix(asked, words)):
             places, far = index.nearest(query, k + 1, counts)
             # Of equal codes the smallest ids come first, and no more than k + 1 can count.
             rows = np.concatenate([ids[starts[p]:starts[p] + counts[p]] for p in places])
             far = np.repeat(far, counts[places]).astype(np.int32)
             best = np.lexsort((rows, far))[:k + 1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(best), query).view(np.int64)), pa.array(far[best]),
+                [asked.take(pa.array([place] * len(best), pa.int64())), pa.array(far[best]),
                  pa.array(rows[best])], ["code", "distance", "id"])
 
     return search
@@ -131,16 +155,17 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     rows = stored(rows.where(complete).select("id", "code").distinct(), "codes")
     queries = queries.where(complete).select("id", "code").distinct()
     different = stored(queries.select("code").distinct(), "queries")
-    found, block = None, []
+    found, block, words = None, [], 0
 
-    def searched(codes: list[int]) -> DataFrame:
-        return rows.mapInArrow(_partition_search(np.array(codes, np.int64), k),
-                               "code long, distance int, id long")
+    def searched(codes: list[list[int]]) -> DataFrame:
+        return rows.mapInArrow(_partition_search(codes, k),
+                               f"code {_CODE}, distance int, id long")
 
     for row in different.toLocalIterator():
         block.append(row["code"])
-        if len(block) == QUERY_BLOCK:
-            part, block = stored(searched(block), "found"), []
+        words += len(row["code"])
+        if words >= QUERY_BLOCK:
+            part, block, words = stored(searched(block), "found"), [], 0
             found = part if found is None else found.unionByName(part)
     last = searched(block)
     found = last if found is None else found.unionByName(last)

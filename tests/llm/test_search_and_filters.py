@@ -6,6 +6,9 @@ import math
 import random
 import textwrap
 
+import pytest
+from pyspark.sql import functions as F
+
 from buzzboard.llm import binary_search, license_scan, url_reputation
 
 
@@ -108,8 +111,8 @@ def test_nearest_codes_as_by_brute_force(spark, monkeypatch):
     near = rng.getrandbits(63)
     codes = [near] * 40 + [near ^ (1 << rng.randrange(63)) for _ in range(40)] \
         + [rng.getrandbits(63) for _ in range(200)]
-    rows = [(i, c) for i, c in enumerate(codes)] + [(3, codes[3]), (None, 5), (900, None)]
-    table = spark.createDataFrame(rows, "id bigint, code bigint").repartition(3)
+    rows = [(i, [c]) for i, c in enumerate(codes)] + [(3, [codes[3]]), (None, [5]), (900, None)]
+    table = spark.createDataFrame(rows, "id bigint, code array<bigint>").repartition(3)
     queries = table.where("id % 20 = 0")
     monkeypatch.setattr(binary_search, "QUERY_BLOCK", 4)
     found = binary_search.nearest_codes(table, queries, 6).collect()
@@ -119,3 +122,20 @@ def test_nearest_codes_as_by_brute_force(spark, monkeypatch):
                       if i != row["id"])[:6]
         assert list(zip(row["distances"], row["neighbours"])) == want
     assert binary_search.nearest_codes(table.limit(0), queries.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("length", [20, 64, 768])
+def test_nearest_vectors_of_any_length(spark, length):
+    rng = random.Random(length)
+    centres = [[rng.gauss(0, 1) for _ in range(length)] for _ in range(5)]
+    vectors = [[x + rng.gauss(0, 0.7) for x in rng.choice(centres)] for _ in range(150)]
+    vectors += [vectors[7], vectors[8][:length // 2], [], [None, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "id bigint, v array<double>").select(
+        "id", binary_search.sign_code(F.col("v")).alias("code")).repartition(3)
+    signs = [sum(1 << i for i, x in enumerate(v) if (x or 0) > 0) for v in vectors]
+    found = binary_search.nearest_codes(table, table.where("id % 7 = 0 OR id > 149"), 5).collect()
+    assert len(found) == 26
+    for row in found:
+        want = sorted(((signs[row["id"]] ^ c).bit_count(), i) for i, c in enumerate(signs)
+                      if i != row["id"])[:5]
+        assert list(zip(row["distances"], row["neighbours"])) == want
