@@ -33,8 +33,8 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Suffixes of two labels, below which domains are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz")
+#: Countries register domains below these names (``com.cn``, ``gov.uk``), or directly.
+COUNTRY_SECTORS = "ac|co|com|edu|go|gob|gov|gouv|mil|ne|net|nom|or|org"
 #: A host is blocked when its good share lies below the bar with this many deviations to spare.
 BAR, DEVIATIONS = 0.5, 1.645
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -61,14 +61,28 @@ def _best_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return found
 
 
-def _suffix_and_domain(host: Column) -> tuple[Column, Column]:
-    labels = F.split(host, r"\.")
-    long = F.lit(False)
-    for suffix in LONG_SUFFIXES:
-        long = long | (host == suffix) | host.endswith("." + suffix)
-    size = F.when(long, 2).otherwise(1)
-    last = lambda n: F.array_join(F.reverse(F.slice(F.reverse(labels), F.lit(1), n)), ".")
-    return last(size), last(size + 1)
+def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Adds each host's ``suffix`` and the ``domain`` registered below it.
+
+    ``suffixes (suffix)``, such as a list of public suffixes, names them one by one; the longest
+    that a host ends with wins. Other hosts are cut by the usual form of suffixes. A host that is
+    itself a suffix is its own domain.
+    """
+    labels = F.split("host", r"\.")
+    tail = lambda n: F.array_join(F.slice(
+        labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+    usual = F.when(F.col("host").rlike(rf"(^|\.)({COUNTRY_SECTORS})\.[a-z]{{2}}$"), 2).otherwise(1)
+    if suffixes is None:
+        hosts = hosts.withColumn("_size", usual)
+    else:
+        named = (hosts.select("host", F.explode(F.sequence(F.lit(1), F.size(labels))).alias("_n"))
+                      .withColumn("suffix", tail(F.col("_n")))
+                      .join(suffixes.select("suffix"), "suffix", "left_semi")
+                      .groupBy("host").agg(F.max("_n").alias("_n")))
+        hosts = hosts.join(named, "host", "left").withColumn(
+            "_size", F.coalesce("_n", usual)).drop("_n")
+    return (hosts.withColumn("suffix", tail(F.col("_size")))
+                 .withColumn("domain", tail(F.col("_size") + 1)).drop("_size"))
 
 
 def prior_strength(units: DataFrame) -> float:
@@ -90,32 +104,44 @@ def prior_strength(units: DataFrame) -> float:
     return float(min(1000.0, max(1.0, single / between - 1))) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def pooled(units: DataFrame, strength: float, *level: str) -> DataFrame:
+    """Evidence ``(good, pages)`` of the level above ``units``.
+
+    Pages of one member are alike, so they say less about the others than as many pages of
+    different members would: however many there are, they count as ``strength + 1`` at most.
+    """
+    part = (strength + 1) / (F.col("pages") + strength)
+    return units.groupBy(*level).agg(F.sum(F.col("good") * part).alias("good"),
+                                     F.sum(F.col("pages") * part).alias("pages"))
+
+
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior share of good pages per host: ``(host, reputation, upper_bound)``.
 
     ``outcomes`` has one row per page: ``host`` and ``good`` (1, 0, or null if unlabelled).
+    ``suffixes`` is optional, see ``with_domains``.
     """
-    suffix, domain = _suffix_and_domain(F.col("host"))
-    hosts = stored(outcomes.groupBy("host").agg(
-        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("pages"))
-        .withColumn("suffix", suffix).withColumn("domain", domain), "hosts")
-    sums = (F.sum("good").alias("good"), F.sum("pages").alias("pages"))
-    domains = hosts.groupBy("suffix", "domain").agg(*sums)
-    suffixes = domains.groupBy("suffix").agg(*sums)
+    hosts = stored(with_domains(outcomes.groupBy("host").agg(
+        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("pages")),
+        suffixes), "hosts")
+    by_host = prior_strength(hosts)
+    domains = stored(pooled(hosts, by_host, "suffix", "domain"), "domains")
+    by_domain = prior_strength(domains)
+    suffixes = stored(pooled(domains, by_domain, "suffix"), "suffixes")
     good, pages = hosts.agg(F.sum("good"), F.sum("pages")).first()
     overall = ((good or 0) + 1) / ((pages or 0) + 2)
 
-    def shrunk(units: DataFrame, above: Column) -> tuple[Column, Column]:
-        strength = F.lit(prior_strength(units))
+    def shrunk(strength: float, above: Column) -> tuple[Column, Column]:
         weight = F.col("pages") + strength
         return (F.col("good") + strength * above) / weight, weight
 
-    by_suffix = suffixes.select("suffix", shrunk(suffixes, F.lit(overall))[0].alias("_above"))
-    by_domain = domains.join(by_suffix, "suffix").select(
-        "domain", shrunk(domains, F.col("_above"))[0].alias("_above"))
-    mean, weight = shrunk(hosts, F.col("_above"))
+    of_suffixes = suffixes.select(
+        "suffix", shrunk(prior_strength(suffixes), F.lit(overall))[0].alias("_above"))
+    of_domains = domains.join(of_suffixes, "suffix").select(
+        "domain", shrunk(by_domain, F.col("_above"))[0].alias("_above"))
+    mean, weight = shrunk(by_host, F.col("_above"))
     deviation = F.sqrt(F.col("reputation") * (1 - F.col("reputation")) / (F.col("_weight") + 1))
-    return (hosts.join(by_domain, "domain")
+    return (hosts.join(of_domains, "domain")
                  .select("host", mean.alias("reputation"), weight.alias("_weight"))
                  .select("host", "reputation",
                          (F.col("reputation") + DEVIATIONS * deviation).alias("upper_bound")))
@@ -149,10 +175,12 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 
 
 def judged_urls(pages: DataFrame, outcomes: DataFrame,
-                rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+                rules: Sequence[tuple[str, str]] = RULES,
+                suffixes: DataFrame | None = None) -> DataFrame:
     """Per page ``(page_id, url)``: host, path, rule, verdict and the host's reputation.
 
-    ``outcomes`` has ``url`` and ``good`` (1 or 0) of labelled pages.
+    ``outcomes`` has ``url`` and ``good`` (1 or 0) of labelled pages; ``suffixes`` is optional, see
+    ``with_domains``.
     """
     cut = pages.select("page_id", url_host(F.col("url")).alias("host"),
                        url_path(F.col("url")).alias("path"))
@@ -160,7 +188,7 @@ def judged_urls(pages: DataFrame, outcomes: DataFrame,
     seen = outcomes.select(url_host(F.col("url")).alias("host"), "good").unionByName(
         cut.select("host", F.lit(None).cast("int").alias("good")))
     # Stored, so that the join shuffles both sides and can split a host with very many pages.
-    known = stored(host_reputation(seen), "reputation")
+    known = stored(host_reputation(seen, suffixes), "reputation")
     by_host = F.when(F.col("upper_bound") < BAR, "block").otherwise("allow")
     return ruled.join(known, "host").select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),

@@ -106,6 +106,49 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judged_urls(pages.limit(0), outcomes).count() == 0
 
 
+def test_domains_below_suffixes(spark):
+    cut = {"a.new.com.cn": ("com.cn", "new.com.cn"), "www.x.org": ("org", "x.org"), "": ("", ""),
+           "gov.uk": ("gov.uk", "gov.uk"), "me.blog.host.io": ("io", "host.io"), "io": ("io", "io")}
+    hosts = spark.createDataFrame([(h,) for h in cut], "host string")
+    found = {r["host"]: (r["suffix"], r["domain"]) for r in url_reputation.with_domains(hosts).collect()}
+    assert found == cut
+    suffixes = spark.createDataFrame([("blog.host.io",), ("io",), ("cn",), (None,)], "suffix string")
+    found = {r["host"]: (r["suffix"], r["domain"])
+             for r in url_reputation.with_domains(hosts, suffixes).collect()}
+    assert found == cut | {"a.new.com.cn": ("cn", "com.cn"),
+                           "me.blog.host.io": ("blog.host.io", "me.blog.host.io")}
+
+
+def test_reputation_equals_the_posterior_in_plain_python(spark):
+    rng = random.Random(6)
+    hosts = ["a.bad.com.cn", "b.bad.com.cn", "a.new.com.cn", "x.org", "y.org", "www.y.org"]
+    chance = dict(zip(hosts, (0.02, 0.05, None, 0.9, 0.6, 0.7)))
+    rows = [(h, int(rng.random() < p)) for h, p in chance.items() if p for _ in range(60)]
+    table = spark.createDataFrame([*rows, ("a.new.com.cn", None)], "host string, good int")
+    found = {r["host"]: r for r in url_reputation.host_reputation(table).collect()}
+
+    strength = lambda units: url_reputation.prior_strength(
+        spark.createDataFrame(list(units.values()), "good double, pages double"))
+    suffix = lambda h: "com.cn" if h.endswith("cn") else "org"
+    domain = lambda h: ".".join(h.split(".")[-(3 if h.endswith("cn") else 2):])
+    units = {h: (float(sum(g for x, g in rows if x == h)), float(sum(x == h for x, _ in rows)))
+             for h in hosts}
+    levels = [(lambda h: h, units, strength(units))]
+    for key in (domain, suffix):
+        _, below, s = levels[-1]
+        units = {}
+        for name, (good, pages) in below.items():
+            old, part = units.get(key(name), (0.0, 0.0)), (s + 1) / (pages + s)
+            units[key(name)] = (old[0] + good * part, old[1] + pages * part)
+        levels.append((key, units, strength(units)))
+    above = {h: (sum(g for _, g in rows) + 1) / (len(rows) + 2) for h in hosts}
+    for key, units, s in reversed(levels):
+        above = {h: (units[key(h)][0] + s * above[h]) / (units[key(h)][1] + s) for h in hosts}
+    assert {h: round(r["reputation"], 9) for h, r in found.items()} == {
+        h: round(p, 9) for h, p in above.items()}
+    assert found["a.bad.com.cn"]["upper_bound"] < 0.5 < found["a.new.com.cn"]["upper_bound"]
+
+
 def test_nearest_codes_as_by_brute_force(spark, monkeypatch):
     rng = random.Random(8)
     near = rng.getrandbits(63)
