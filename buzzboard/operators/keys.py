@@ -24,6 +24,9 @@ from buzzboard.sources.scratch import stored
 
 ALL_ANALYTICS = ("hashtags", "keywords", "authors", "watchlist")
 
+#: The fields of decoded messages from which all occurrences are counted.
+COUNTED_FIELDS = ("seq", "ts", "is_delete", "first_hashtag", "user_name", "text")
+
 
 def active_terms(watch_terms: DataFrame) -> DataFrame:
     """Active watchlist terms, trimmed and upper-cased, one row each."""

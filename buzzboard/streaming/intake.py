@@ -34,7 +34,7 @@ def cap_handler(spark: SparkSession, window_seconds: int, cap: int, quota_path:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = read_state(spark, quota_path, batch_id, _QUOTA)
-        rows = batch.withColumn("window_end", bucket_end("ts", window_seconds)).persist()
+        rows = V.spread(batch).withColumn("window_end", bucket_end("ts", window_seconds)).persist()
         unit = F.unix_seconds("window_end")
         try:
             windows = V.touched_units(rows, unit)

@@ -135,7 +135,7 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store = UnitStore(spark, paths["store"], batch_id)
-        posts = decode(batch).persist()
+        posts = decode(V.spread(batch)).select(*K.COUNTED_FIELDS).persist()
         try:
             units = V.touched_units(posts, _unit(F.col("ts"), job.unit_seconds))
             if not units:

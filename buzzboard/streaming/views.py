@@ -50,6 +50,15 @@ def touched_units(df: DataFrame, unit: Column) -> list:
                   if r["unit"] is not None)
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The messages of a micro-batch, dealt evenly over the session's shuffle partitions.
+
+    One task reads at least a row group of a file, however large that is. Messages to be decoded
+    or kept in memory are dealt anew, so that no task has to hold a whole file.
+    """
+    return batch.hint("rebalance", "seq")
+
+
 def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:
     """Folders of the given day partitions that exist."""
     folders = [f"{table.rstrip('/')}/day={d.isoformat()}" for d in days]

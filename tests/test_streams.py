@@ -20,7 +20,7 @@ from buzzboard.sources.tables import read_feed, read_feed_stream
 from buzzboard.streaming import jobs as SJ
 from buzzboard.streaming import lanes as L
 from tests import oracle
-from tests.helpers import split_feed
+from tests.helpers import feed_rows, post, split_feed, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +188,18 @@ def test_lane_writes_nothing_for_batches_without_keys(spark, scratch):
     assert got.count() == 0
     assert not os.path.exists(os.path.join(root, "hashtags"))
     assert not os.path.exists(os.path.join(root, "keywords"))
+
+
+def test_lane_deals_the_messages_of_one_file_to_several_tasks(spark, scratch, monkeypatch):
+    folder = write_folder(spark, scratch, feed_rows([post(f"word{i}", tags=["a"])
+                                                     for i in range(400)]))
+    parts, contributions = [], L.contributions
+
+    def seen(job, posts, terms):
+        parts.append(posts.rdd.getNumPartitions())
+        return contributions(job, posts, terms)
+
+    monkeypatch.setattr(L, "contributions", seen)
+    got = SJ.fast_lane_consumer(spark, folder, work_dir=_fresh(scratch, "spread"))
+    assert [r["total"] for r in got.where("board = 'hashtags'").collect()] == [400]
+    assert len(parts) == 1 and parts[0] > 1
