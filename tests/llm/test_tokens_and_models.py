@@ -109,7 +109,9 @@ def test_quality_ranks_held_out_texts(spark):
 
     marks = np.array([rng.random() < 0.8 for _ in range(600)])
     features = np.array([quality.text_features(text(m)) for m in marks])
-    model = quality.fit_preferences(features[:300], marks[:300], pairs=5000)
+    labelled = spark.createDataFrame([(f.tolist(), bool(m)) for f, m in zip(features, marks[:300])],
+                                     "features array<double>, good boolean")
+    model = quality.fit_preferences(labelled)
     passed = model.scores(features[300:]) >= quality.PASS_SCORE
     assert (passed == marks[300:]).mean() > 0.97
     odd = spark.createDataFrame([(None,), ("",), ("x " * 50_000,)], "text string")
@@ -122,3 +124,15 @@ def test_quality_without_both_labels_is_undecided(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(9)], "doc_id bigint, quality int")
     for known in (labels, labels.limit(0)):
         assert quality.trained_model(docs, known).scores(np.zeros((2, 12))).tolist() == [0.5, 0.5]
+
+
+def test_quality_is_fitted_to_every_labelled_document(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "if(id % 4 = 0, 'BUY BUY BUY', 'A calm line of prose.') AS text")
+    labels = docs.selectExpr("doc_id", "doc_id % 4 <> 0 AS good")
+    rows = quality.labelled_features(docs, labels)
+    assert rows.count() == 30_000
+    model = quality.fit_preferences(rows)
+    scores = model.scores(np.array([quality.text_features(t) for t in
+                                    ("BUY BUY BUY", "A calm line of prose.")]))
+    assert scores[0] < quality.PASS_SCORE <= scores[1]
