@@ -98,6 +98,16 @@ def test_near_copies_under_a_repeated_id_leave_its_other_texts(spark):
         (1, "a"), (7, "-"), (7, "b"), (9, "c")]
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Made up for the test: a regular sequence of two letters, and the same with the letters swapped.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    texts = [word, other, f"{word} x y z {other} x y z {word}", word.upper()]
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    assert sorted(map(tuple, ngram_join.ngram_components(_docs(spark, rows), 4, 85)
+                      .collect())) == _components(rows, 4, 85)
+
+
 def test_links_join_the_same_parts_as_all_pairs():
     import numpy as np
     rng = np.random.default_rng(4)
