@@ -108,6 +108,16 @@ def test_long_regular_words_are_told_apart(spark):
                       .collect())) == _components(rows, 4, 85)
 
 
+def test_chance_meetings_do_not_tie_clusters_together(spark):
+    passages = [" ".join(f"p{i}x{k}" for k in range(30)) for i in range(41)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}", None) for i in range(40)]
+    rows += [(100 + i, f"{text} end", None) for i, text, _ in rows[:3]]
+    signed = ngram_join._signatures(_docs(spark, rows), 4, 85)
+    sets = {r["doc_id"]: r["set"] for r in signed.collect()}
+    edges = {frozenset(r) for r in ngram_join._cluster_edges(signed, 85).collect()}
+    assert edges == {frozenset((sets[i], sets[100 + i])) for i in range(3)}
+
+
 def test_links_join_the_same_parts_as_all_pairs():
     import numpy as np
     rng = np.random.default_rng(4)
