@@ -23,10 +23,12 @@ from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from buzzboard.sources.tables import table_path
@@ -37,8 +39,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters that stand for the bytes 0 to 255; none of them is white space or a control.
 _BYTE_CHARS = "".join(chr(0x100 + b) for b in range(256))
-#: Most pieces of text whose ids a task remembers.
-_REMEMBERED = 1 << 20
+#: Chunks of text whose ids a worker remembers; beyond that, it forgets those that came only once.
+_REMEMBERED = 1 << 17
 _TEXTS_AT_ONCE = 256
 #: A space inside a run of white space, where a text can't be cut before every space.
 _INNER_SPACE = re.compile(r"\s (?:\s|$)")
@@ -89,6 +91,14 @@ class ByteBpe:
         self._cut_at_spaces = pattern == SPLIT_PATTERN
         self._first: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}
+        self._again: tuple[set[str], set[str]] = set(), set()
+
+    def _forget(self, known: dict[str, bytes], again: set[str]) -> None:
+        """Keeps what came again since the last time, or nothing if that is too much as well."""
+        kept = {c: known[c] for c in again} if 2 * len(again) < _REMEMBERED else {}
+        known.clear()
+        known.update(kept)
+        again.clear()
 
     def _learn(self, known: dict[str, bytes], chunks: set[str], lead: str) -> None:
         """Adds the ids of chunks of text, as bytes, to ``known``."""
@@ -124,9 +134,12 @@ class ByteBpe:
         while some := list(islice(texts, _TEXTS_AT_ONCE)):
             cut = [self._chunks(t or "") for t in some]
             for place, (known, lead) in enumerate(((self._first, ""), (self._spaced, " "))):
+                again = self._again[place]
                 if len(known) > _REMEMBERED:
-                    known.clear()
-                self._learn(known, set(chain.from_iterable(c[place] for c in cut)), lead)
+                    self._forget(known, again)
+                chunks = set(chain.from_iterable(c[place] for c in cut))
+                again |= chunks & known.keys()
+                self._learn(known, chunks, lead)
             for first, rest in cut:
                 yield np.frombuffer(b"".join(chain(map(self._first.__getitem__, first),
                                                    map(self._spaced.__getitem__, rest))),
@@ -189,19 +202,31 @@ def round_trip_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
 def encoded_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``docs`` with the ids of its texts instead of the texts.
 
-    Every text is decoded again where it is encoded; one that doesn't come back raises.
+    Every text is decoded again where it is encoded; one that doesn't come back raises. A
+    worker holds the texts and ids of a few documents at a time, however many Spark hands it.
     """
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        bpe, rows = coder(folder), []
-        for text, ids in zip(texts, bpe.encode_all(texts)):
-            if bpe.decode(ids.tolist()) != (text or "").encode("utf-8", "surrogatepass"):
-                raise ValueError(f"a text of {len(text or '')} characters isn't decoded as it was")
-            rows.append(ids.astype(np.int32))
-        return pd.Series(rows, dtype=object)
-
-    return docs.withColumn("text", encode("text")).withColumnRenamed("text", "token_ids")
+    place = docs.columns.index("text")
+    schema = StructType([StructField("token_ids", ArrayType(IntegerType())) if f.name == "text"
+                         else f for f in docs.schema])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder(folder)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                some = batch.slice(start, _TEXTS_AT_ONCE)
+                texts = some.column(place).to_pylist()
+                rows = []
+                for text, ids in zip(texts, bpe.encode_all(texts)):
+                    if bpe.decode(ids.tolist()) != (text or "").encode("utf-8", "surrogatepass"):
+                        raise ValueError(
+                            f"a text of {len(text or '')} characters isn't decoded as it was")
+                    rows.append(ids)
+                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+                found = pa.ListArray.from_arrays(ends, np.concatenate(rows).astype(np.int32))
+                columns = [found if i == place else c for i, c in enumerate(some.columns)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.mapInArrow(encode, schema)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -33,6 +34,22 @@ def test_byte_bpe_gives_the_ids_of_the_rank_library():
         assert byte_bpe.coder(folder).decode(ids.tolist()) == text.encode()
 
 
+def test_byte_bpe_forgets_words_that_came_once():
+    # Words made up for the test: in each text 200 new ones between two that come again.
+    texts = [" ".join(["often", *(f"w{200 * i + j}" for j in range(200)), "again"])
+             for i in range(2500)]
+    coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(
+        os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)))
+    tracemalloc.start()
+    try:
+        for text, ids in zip(texts, coder.encode_all(texts)):
+            assert coder.decode(ids.tolist()) == text.encode()
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 40e6  # all 500,000 words would take 64 MB
+
+
 def test_encoded_documents_round_trip(spark):
     texts = [None, "", *_made_up(30, 2)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
@@ -41,6 +58,7 @@ def test_encoded_documents_round_trip(spark):
     assert {r["doc_id"]: bytes(r["raw"]).decode() for r in back.collect()} == {
         i: t or "" for i, t in enumerate(texts)}
     assert byte_bpe.round_trip_digests(docs.limit(0)).count() == 0
+    assert byte_bpe.encoded_documents(docs.limit(0)).count() == 0
 
 
 def test_token_files_hold_the_ids_in_order(spark, scratch):
