@@ -6,7 +6,8 @@ watchlist on the slow lane). With an intake cap, a unit is one cap window and
 the store keeps one row per message (``seq, ts`` and its labels), because the
 cap decides which messages count by ``(ts, seq)`` order over the whole window.
 Once a window is full, it is closed behind its last admitted message: messages behind that
-are neither stored nor read again.
+are neither decoded nor stored. Where they end is found from ``seq`` and ``ts`` alone, so a surge
+costs little more than the messages that the cap lets through.
 Without a cap (a consumer of an already-capped topic), the store keeps
 per-batch partial counts, which are additive.
 
@@ -62,6 +63,10 @@ def _unit(ts: Column, seconds: int) -> Column:
     return F.unix_seconds(bucket_end(ts, seconds))
 
 
+#: What the store of a capped lane holds.
+_STORED = "unit long, seq long, ts timestamp, analytic string, label string"
+
+
 def contributions(job: LaneJob, posts: DataFrame, terms: K.Terms) -> DataFrame:
     """What one micro-batch of decoded messages adds to the lane's store.
 
@@ -81,13 +86,13 @@ def contributions(job: LaneJob, posts: DataFrame, terms: K.Terms) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")))
 
 
-def full_windows(job: LaneJob, kept: DataFrame, units: list[int]) -> dict[int, tuple[int, int]]:
+def full_windows(job: LaneJob, messages: DataFrame, units: list[int]
+                 ) -> dict[int, tuple[int, int]]:
     """Per unit that offers more messages than the cap, the last one it admits.
 
-    The message is named by the microseconds of its ``ts`` and its ``seq``. ``units`` are all
-    units of ``kept``.
+    The message is named by the microseconds of its ``ts`` and its ``seq``. ``messages`` are
+    ``(unit, seq, ts)``, and ``units`` all their units.
     """
-    messages = kept.where(F.col("analytic").isNull()).select("unit", "seq", "ts")
     offered = messages.groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
     over = [r["unit"] for r in offered.where(F.col("n") > job.cap).collect()]
     if not over:
@@ -99,6 +104,18 @@ def full_windows(job: LaneJob, kept: DataFrame, units: list[int]) -> dict[int, t
         "last.seq").collect()}
 
 
+def close_full_windows(job: LaneJob, store: UnitStore, places: DataFrame,
+                       units: list[int]) -> None:
+    """Closes the units that are full with the messages of a micro-batch.
+
+    ``places`` are ``(unit, seq, ts)`` of its messages.
+    """
+    stored = store.read(units, _STORED).where(F.col("analytic").isNull())
+    offered = (stored.select("unit", "seq", "ts")
+               .unionByName(store.until_closed(places, units).select("unit", "seq", "ts")))
+    store.close(full_windows(job, offered, units))
+
+
 def unit_counts(job: LaneJob, kept: DataFrame) -> DataFrame:
     """Exact counts per ``(unit, analytic, date, label)`` from what the cap left of the store."""
     if job.cap is None:
@@ -135,22 +152,24 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store = UnitStore(spark, paths["store"], batch_id)
-        posts = decode(V.spread(batch)).select(*K.COUNTED_FIELDS).persist()
+        unit = _unit(F.col("ts"), job.unit_seconds).alias("unit")
+        places = batch.select(unit, "seq", "ts").persist()
         try:
-            units = V.touched_units(posts, _unit(F.col("ts"), job.unit_seconds))
+            units = V.touched_units(places, F.col("unit"))
             if not units:
                 store.commit()
                 return
+            if job.cap is not None:
+                close_full_windows(job, store, places, units)
+        finally:
+            places.unpersist()
+        counted = store.until_closed(batch.select("*", unit), units).select(*batch.columns)
+        posts = decode(V.spread(counted)).select(*K.COUNTED_FIELDS).persist()
+        try:
             store.add(contributions(job, posts, terms), units)
         finally:
             posts.unpersist()
-        kept = store.read(units)
-        if job.cap is not None:
-            full = full_windows(job, kept, units)
-            if full:
-                store.close(full)
-                kept = store.read(units)
-        counts = unit_counts(job, kept).persist()
+        counts = unit_counts(job, store.read(units)).persist()
         results = {paths[b.name]: board_rows(job, counts, b) for b in job.boards}
         board_of = {paths[b.name]: b.name for b in job.boards}
         hook = (lambda path: after_write(batch_id, board_of[path])) if after_write else None

@@ -87,8 +87,10 @@ class UnitStore:
         self._load([unit])
         return self._known[unit].folders
 
-    def _until_closed(self, rows: DataFrame, units: Iterable[int]) -> DataFrame:
+    def until_closed(self, rows: DataFrame, units: Iterable[int]) -> DataFrame:
         """``rows`` without those behind the place where their unit is closed."""
+        units = list(units)
+        self._load(units)
         closed = [(u, *self._known[u].last) for u in units if self._known[u].last]
         if not closed:
             return rows
@@ -108,7 +110,7 @@ class UnitStore:
         wanted = (rows["unit"] == held["unit"]) & (rows["batch"] == held["_folder"])
         found = (rows.where(F.col("unit").isin(list(folders)))
                      .join(F.broadcast(held), wanted, "left_semi").select(*self._schema.names))
-        return self._until_closed(found, folders)
+        return self.until_closed(found, folders)
 
     def add(self, rows: DataFrame, units: Iterable[int]) -> None:
         """Stores this micro-batch's rows of ``units``; ``rows`` has a column ``unit``.
@@ -119,7 +121,7 @@ class UnitStore:
         self._load(units)
         self._schema = StructType([*rows.schema.fields])
         merged = {u: self._known[u].taken_in() for u in units}
-        new = self._until_closed(rows, units).select(*self._schema.names)
+        new = self.until_closed(rows, units).select(*self._schema.names)
         if any(merged.values()):
             new = new.unionByName(self._stored({u: some for u, some in merged.items() if some}))
         (new.hint("rebalance", "unit").sortWithinPartitions("unit")
@@ -127,9 +129,14 @@ class UnitStore:
         self._known.update((u, self._known[u].written(self._batch_id)) for u in units)
         self._changed.update(units)
 
-    def read(self, units: Iterable[int]) -> DataFrame:
-        """All stored rows of ``units``, with what this micro-batch has added."""
+    def read(self, units: Iterable[int], schema: str | None = None) -> DataFrame:
+        """All stored rows of ``units``, with what this micro-batch has added.
+
+        Before the first ``add``, ``schema`` names the columns.
+        """
         units = list(units)
+        if schema is not None:
+            self._schema = StructType.fromDDL(schema)
         self._load(units)
         return self._stored({u: self._known[u].folders for u in units})
 

@@ -203,3 +203,19 @@ def test_lane_deals_the_messages_of_one_file_to_several_tasks(spark, scratch, mo
     got = SJ.fast_lane_consumer(spark, folder, work_dir=_fresh(scratch, "spread"))
     assert [r["total"] for r in got.where("board = 'hashtags'").collect()] == [400]
     assert len(parts) == 1 and parts[0] > 1
+
+
+def test_messages_behind_the_cap_are_not_decoded(spark, scratch, monkeypatch):
+    folder = write_folder(spark, scratch, feed_rows([post(f"word{i}", tags=["a"])
+                                                     for i in range(400)]))
+    decoded, decode = [], L.decode
+
+    def seen(feed):
+        decoded.append(feed.count())
+        return decode(feed)
+
+    monkeypatch.setattr(L, "decode", seen)
+    job = L.LaneJob("small", L.FAST_LANE_JOB.boards, 10, 600, 10)
+    got = SJ.lane_result(spark, folder, job, _fresh(scratch, "behind"))
+    assert [r["total"] for r in got.where("board = 'hashtags'").collect()] == [10]
+    assert decoded == [10]
