@@ -50,13 +50,20 @@ def touched_units(df: DataFrame, unit: Column) -> list:
                   if r["unit"] is not None)
 
 
+#: Tasks among which the messages that one task reads from files are dealt, at least.
+_TASKS_PER_READER = 8
+
+
 def spread(batch: DataFrame) -> DataFrame:
-    """The messages of a micro-batch, dealt evenly over the session's shuffle partitions.
+    """The messages of a micro-batch, dealt evenly over tasks whose number grows with it.
 
     One task reads at least a row group of a file, however large that is. Messages to be decoded
-    or kept in memory are dealt anew, so that no task has to hold a whole file.
+    or kept in memory are dealt anew, so that no task has to hold a whole file. The session's
+    shuffle partitions are enough for a small micro-batch; in a large one, each would grow with it.
     """
-    return batch.hint("rebalance", "seq")
+    tasks = max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                _TASKS_PER_READER * batch.rdd.getNumPartitions())
+    return batch.hint("rebalance", tasks, "seq")
 
 
 def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:

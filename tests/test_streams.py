@@ -19,6 +19,7 @@ from buzzboard.settings import Lane
 from buzzboard.sources.tables import read_feed, read_feed_stream
 from buzzboard.streaming import jobs as SJ
 from buzzboard.streaming import lanes as L
+from buzzboard.streaming import views as V
 from tests import oracle
 from tests.helpers import feed_rows, post, split_feed, write_folder
 
@@ -205,6 +206,14 @@ def test_lane_deals_the_messages_of_one_file_to_several_tasks(spark, scratch, mo
     assert len(parts) == 1 and parts[0] > 1
 
 
+def test_tasks_of_a_micro_batch_grow_with_its_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for readers in (5, 10):
+        batch = session.range(0, 1000, 1, readers).withColumnRenamed("id", "seq")
+        assert V.spread(batch).rdd.getNumPartitions() == 8 * readers
+
+
 def test_messages_behind_the_cap_are_not_decoded(spark, scratch, monkeypatch):
     folder = write_folder(spark, scratch, feed_rows([post(f"word{i}", tags=["a"])
                                                      for i in range(400)]))
