@@ -89,6 +89,18 @@ def test_near_copies_are_linked_as_by_brute_force(spark, monkeypatch, n, percent
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _, c in want if i == c]
 
 
+def test_edges_of_near_copies_grow_with_their_number_alone(spark):
+    # Made up for the test: one text, and copies with some other words.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    texts = [" ".join(f"x{rng.randrange(4)}" if rng.random() < 0.02 else w for w in base)
+             for _ in range(300)]
+    docs = _docs(spark, [(i, text, None) for i, text in enumerate(texts)])
+    signed = ngram_join._signatures(docs.select("doc_id", "text"), 5, 80).persist()
+    edges = {frozenset(e) for e in ngram_join._cluster_edges(signed, 80).collect()}
+    assert len(edges) < 4 * signed.select("set").distinct().count()
+
+
 def test_near_copies_under_a_repeated_id_leave_its_other_texts(spark):
     a, b, c = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
     rows = [(1, a, "s"), (7, a + " more", "s"), (7, b, "s"), (7, None, "s"), (8, b + " more", "s"),
