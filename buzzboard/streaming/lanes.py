@@ -166,7 +166,7 @@ def lane_batch_handler(spark: SparkSession, job: LaneJob, root: str, terms: K.Te
         counted = store.until_closed(batch.select("*", unit), units).select(*batch.columns)
         posts = decode(V.spread(counted)).select(*K.COUNTED_FIELDS).persist()
         try:
-            store.add(contributions(job, posts, terms), units)
+            store.add(contributions(job, posts, terms), units, V.task_count(batch))
         finally:
             posts.unpersist()
         counts = unit_counts(job, store.read(units)).persist()

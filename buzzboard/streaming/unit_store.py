@@ -112,10 +112,11 @@ class UnitStore:
                      .join(F.broadcast(held), wanted, "left_semi").select(*self._schema.names))
         return self.until_closed(found, folders)
 
-    def add(self, rows: DataFrame, units: Iterable[int]) -> None:
+    def add(self, rows: DataFrame, units: Iterable[int], tasks: int | None = None) -> None:
         """Stores this micro-batch's rows of ``units``; ``rows`` has a column ``unit``.
 
-        Rows of units that can be closed have ``ts`` and ``seq``, too.
+        Rows of units that can be closed have ``ts`` and ``seq``, too. The units are dealt over
+        ``tasks`` tasks, by default the session's shuffle partitions; Spark joins small ones.
         """
         units = list(units)
         self._load(units)
@@ -124,7 +125,8 @@ class UnitStore:
         new = self.until_closed(rows, units).select(*self._schema.names)
         if any(merged.values()):
             new = new.unionByName(self._stored({u: some for u, some in merged.items() if some}))
-        (new.hint("rebalance", "unit").sortWithinPartitions("unit")
+        dealt = new.hint("rebalance", *([tasks] if tasks else []), "unit")
+        (dealt.sortWithinPartitions("unit")
             .write.mode("overwrite").parquet(f"{self._path}/batch={self._batch_id}"))
         self._known.update((u, self._known[u].written(self._batch_id)) for u in units)
         self._changed.update(units)

@@ -54,16 +54,23 @@ def touched_units(df: DataFrame, unit: Column) -> list:
 _TASKS_PER_READER = 8
 
 
+def task_count(batch: DataFrame) -> int:
+    """How many tasks the rows of a micro-batch are dealt over; it grows with what is read.
+
+    The session's shuffle partitions are enough for a small micro-batch; in a large one, each
+    would grow with it.
+    """
+    return max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+               _TASKS_PER_READER * batch.rdd.getNumPartitions())
+
+
 def spread(batch: DataFrame) -> DataFrame:
     """The messages of a micro-batch, dealt evenly over tasks whose number grows with it.
 
     One task reads at least a row group of a file, however large that is. Messages to be decoded
-    or kept in memory are dealt anew, so that no task has to hold a whole file. The session's
-    shuffle partitions are enough for a small micro-batch; in a large one, each would grow with it.
+    or kept in memory are dealt anew, so that no task has to hold a whole file.
     """
-    tasks = max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                _TASKS_PER_READER * batch.rdd.getNumPartitions())
-    return batch.hint("rebalance", tasks, "seq")
+    return batch.hint("rebalance", task_count(batch), "seq")
 
 
 def _day_paths(spark: SparkSession, table: str, days: Sequence[date]) -> list[str]:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
 from buzzboard.settings import Lane
 from buzzboard.streaming import jobs as SJ
 from buzzboard.streaming.unit_store import Unit, UnitStore, read_state
-from tests.helpers import at, feed_rows, post
+from tests.helpers import at, feed_rows, post, write_folder
 
 
 def test_folders_of_a_unit_stay_few():
@@ -72,3 +73,14 @@ def test_a_full_window_keeps_one_row_and_late_rows_are_judged(spark, scratch):
     state = read_state(spark, f"{root}/quota", 3, "unit long, taken long").collect()
     first = int(at(600).timestamp())
     assert sorted(tuple(r) for r in state) == [(first, 3), (first + 600, 3), (first + 1200, 1)]
+
+
+def test_tasks_that_write_the_store_grow_with_the_micro_batch(spark, scratch):
+    folder = write_folder(spark, scratch, feed_rows([post(name="Someone")] * 40,
+                                                    ts=[at(3_600 * i) for i in range(40)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    root = os.path.join(scratch, f"tasks-{uuid.uuid4().hex[:8]}")
+    assert SJ.slow_lane_consumer(session, folder, work_dir=root).count() == 40
+    assert len(glob.glob(f"{root}/store/batch=0/*.parquet")) > 2
