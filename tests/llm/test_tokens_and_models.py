@@ -115,6 +115,14 @@ def test_main_text_of_pages_held_out():
     assert [model.text(p) for p in (None, "", "<", "<!--", "<script>x", "<p></p>")] == [""] * 6
 
 
+def test_equal_texts_have_equal_scores_wherever_they_stand():
+    rng = np.random.default_rng(1)
+    rows = np.array([quality.text_features(t) for t in ("", "", "one two")])
+    for _ in range(50):
+        model = quality.QualityModel(rng.normal(size=12), rng.normal(size=12), rng.random(12) + 0.1, 0.0)
+        assert len({*model.strengths(rows)[:2], *model.strengths(rows[:1])}) == 1
+
+
 def test_quality_ranks_held_out_texts(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdeilnorst") for _ in range(rng.randint(2, 9)))
