op5_license_scan: match words by the characters they are made of

Symptom: The license scan spends most of its CPU time on cutting texts into words and counting them.
Evidence: All three passes over the texts match words with a negated list of ASCII ranges; the slowest stages took 24, 26 and 29 JVM seconds over 0.10 GB.
Fix: The pattern of a word now lists letters, digits and all characters beyond ASCII, which is the same set; a test cuts words at every kind of character.
Effect: at 0.6 GB of input CPU 833 -> 515 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7021 -> 2739 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 73 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 384 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -58,7 +58,8 @@ TEMPLATES = (
 VARIANTS = ("cc-by", "cc-by-nc", "cc-by-sa")
 THRESHOLD = 0.8
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# Listing what a word is made of is several times faster to match than the negation of ``_GAP``.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 

@@ -182,3 +182,12 @@ def test_nearest_vectors_of_any_length(spark, length):
         want = sorted(((signs[row["id"]] ^ c).bit_count(), i) for i, c in enumerate(signs)
                       if i != row["id"])[:5]
         assert list(zip(row["distances"], row["neighbours"])) == want
+
+
+def test_words_are_cut_at_all_that_is_no_letter_or_digit(spark):
+    chars = [*range(0x250), 0x212A, 0x6F22, 0xFFFD, 0x1F600, 0x10FFFF]
+    docs = spark.createDataFrame([(c, f"mit{chr(c)}license") for c in chars],
+                                 "doc_id int, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_base"])
+             for r in license_scan.phrase_places(docs).collect()}
+    assert found == {c: (2, 1) if c < 128 and not chr(c).isalnum() else (1, 0) for c in chars}
